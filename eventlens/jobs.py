@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.plans import funnels, reports
-from eventlens.sources.tables import read_table
+from eventlens.plans import diagnose, funnels, reports
+from eventlens.sources.tables import read_table, work_root
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,3 +120,48 @@ def mobile_cart_by_os_browser(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_period_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnels.sampled_period_funnel(_events(spark, data_dir))
+
+
+# Diagnosis -------------------------------------------------------------------------------
+
+def medium_shift_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnose.medium_shift_ranking(_events(spark, data_dir))
+
+
+def anomaly_onset(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnose.anomaly_onset(_events(spark, data_dir))
+
+
+def step_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnose.step_outages(_events(spark, data_dir))
+
+
+def attribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnose.attribution_shift(_events(spark, data_dir))
+
+
+def attribution_shift_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnose.attribution_shift_by_segment(_events(spark, data_dir))
+
+
+def revenue_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnose.revenue_impact(_events(spark, data_dir))
+
+
+def weekly_shift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnose.weekly_shift_alerts(_events(spark, data_dir))
+
+
+def step_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnose.step_rate_alerts(_events(spark, data_dir))
+
+
+def step_rate_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnose.step_rate_zscores(_events(spark, data_dir))
+
+
+def anomaly_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All diagnoses over one checkpointed narrow projection of the event table."""
+    work_root(spark)
+    narrow = diagnose.diagnosis_projection(_events(spark, data_dir)).checkpoint(eager=True)
+    return diagnose.anomaly_diagnosis(narrow)
