@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.plans import diagnose, funnels, reports
-from eventlens.sources.tables import read_table, work_root
+from eventlens.plans import approx, diagnose, funnels, loads, quality, reports
+from eventlens.sources import exports
+from eventlens.sources.tables import new_output_dir, read_export_lines, read_table, work_root
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,3 +166,94 @@ def anomaly_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     work_root(spark)
     narrow = diagnose.diagnosis_projection(_events(spark, data_dir)).checkpoint(eager=True)
     return diagnose.anomaly_diagnosis(narrow)
+
+
+# Loads and the normalized layout ----------------------------------------------------------
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_export_lines(spark, data_dir)
+
+
+def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lenient load of the export lines; returns the quarantine table it wrote."""
+    root = new_output_dir(spark, "lenient_load")
+    return loads.lenient_load(_lines(spark, data_dir), f"{root}/ga_events",
+                              f"{root}/quarantine")
+
+
+def load_inferred_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scripted load of the export lines into the normalized layout; returns row counts."""
+    return loads.scripted_load(_lines(spark, data_dir), new_output_dir(spark, "scripted_load"))
+
+
+def schema_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.schema_drift(_lines(spark, data_dir))
+
+
+def export_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.export_file_manifest(_lines(spark, data_dir))
+
+
+def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exports.late_event_report(_lines(spark, data_dir))
+
+
+def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the flat event table and returns it."""
+    return loads.flatten_events(_events(spark, data_dir), new_output_dir(spark, "flat_events"))
+
+
+def join_child_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loads.join_child_rows(_events(spark, data_dir))
+
+
+def page_view_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loads.page_view_params(_events(spark, data_dir))
+
+
+def child_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loads.child_table_counts(_events(spark, data_dir))
+
+
+def items_child_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.items_child_rows(_events(spark, data_dir))
+
+
+def event_param_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.event_param_columns(_events(spark, data_dir))
+
+
+# Data quality ------------------------------------------------------------------------------
+
+def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.validate_events(_events(spark, data_dir))
+
+
+def purchase_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.purchase_consistency_check(_events(spark, data_dir))
+
+
+def tracking_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.tracking_gap_report(_events(spark, data_dir))
+
+
+def bag_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.bag_key_profile(_events(spark, data_dir))
+
+
+# Approximate dashboards --------------------------------------------------------------------
+
+def approx_daily_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_daily_sessions(_events(spark, data_dir))
+
+
+def approx_weekly_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_weekly_clients(_events(spark, data_dir))
+
+
+def approx_session_depth_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_session_depth_quantiles(_events(spark, data_dir))
+
+
+def approx_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_revenue_quantiles(_events(spark, data_dir))
