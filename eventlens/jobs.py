@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.plans import approx, diagnose, funnels, loads, quality, reports
 from eventlens.sources import exports
+from eventlens.streaming import lines as stream_lines
 from eventlens.sources.tables import new_output_dir, read_export_lines, read_table, work_root
 
 
@@ -257,3 +258,32 @@ def approx_session_depth_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 
 def approx_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_revenue_quantiles(_events(spark, data_dir))
+
+
+# Streaming -----------------------------------------------------------------------------------
+
+def _line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_lines.read_line_stream(spark, stream_lines.export_lines_path(data_dir))
+
+
+def stream_dedupe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the export lines, keeping each event identity once; returns the kept lines."""
+    work = new_output_dir(spark, "stream_dedupe")
+    kept = stream_lines.dedupe_lines(_line_stream(spark, data_dir), f"{work}/kept",
+                                     f"{work}/checkpoint")
+    return kept.select("line_id", "file_name", *stream_lines.IDENTITY)
+
+
+def stream_session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_lines.session_funnel(_line_stream(spark, data_dir),
+                                       new_output_dir(spark, "stream_session_funnel"))
+
+
+def live_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_lines.live_daily_counts(_line_stream(spark, data_dir),
+                                          new_output_dir(spark, "live_daily_counts"))
+
+
+def hourly_step_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_lines.hourly_step_counts(_line_stream(spark, data_dir),
+                                           new_output_dir(spark, "hourly_step_counts"))
