@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.plans import approx, diagnose, funnels, loads, quality, reports
+from eventlens.plans import approx, diagnose, funnels, loads, models, quality, reports
 from eventlens.sources import exports
 from eventlens.streaming import lines as stream_lines
 from eventlens.sources.tables import new_output_dir, read_export_lines, read_table, work_root
@@ -287,3 +287,54 @@ def live_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_step_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_lines.hourly_step_counts(_line_stream(spark, data_dir),
                                            new_output_dir(spark, "hourly_step_counts"))
+
+
+# Models -------------------------------------------------------------------------------------
+
+def channel_attribution_markov(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.channel_attribution_markov(_events(spark, data_dir))
+
+
+def change_point_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.change_point_segments(_events(spark, data_dir))
+
+
+def session_forecast_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.session_forecast_alerts(_events(spark, data_dir))
+
+
+def day_regime_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.day_regime_clusters(_events(spark, data_dir))
+
+
+# Refresh ------------------------------------------------------------------------------------
+
+# Reports and alert tables rebuilt after each ingest, by job name.
+REFRESHED_REPORTS = (
+    "daily_trend", "medium_share", "medium_daily_trend", "daily_segment_facts", "segment_rates",
+    "executive_summary", "period_kpis", "device_share", "country_conversion", "top_pages",
+    "transaction_revenue_daily", "daily_active_users", "event_volume_by_name",
+    "period_funnel", "device_funnel", "worst_funnel_step", "checkout_rate_by_device",
+    "daily_device_funnel", "funnel_by_channel", "mobile_cart_by_os_browser",
+    "medium_shift_ranking", "anomaly_onset", "step_outages", "attribution_shift",
+    "attribution_shift_by_segment", "revenue_impact", "weekly_shift_alerts",
+    "step_rate_alerts", "step_rate_zscores", "validate_events", "tracking_gap_report",
+    "export_file_manifest",
+)
+
+
+def refresh_reports(spark: SparkSession, data_dir: str,
+                    names: tuple[str, ...] = REFRESHED_REPORTS) -> DataFrame:
+    """Rebuild every report and alert table and write each to its own folder.
+
+    Each report is a separate Spark job over the stored tables (each scan reads
+    only the columns its report needs); results are written, never collected.
+    Returns one row per report: its name, folder and row count.
+    """
+    root = new_output_dir(spark, "reports")
+    done = []
+    for name in names:
+        path = f"{root}/{name}"
+        globals()[name](spark, data_dir).write.mode("overwrite").parquet(path)
+        done.append((name, path, spark.read.parquet(path).count()))
+    return spark.createDataFrame(done, "report string, path string, row_count long")
