@@ -263,7 +263,8 @@ def approx_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 # Streaming -----------------------------------------------------------------------------------
 
 def _line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_lines.read_line_stream(spark, stream_lines.export_lines_path(data_dir))
+    return stream_lines.read_line_stream(spark, stream_lines.export_lines_path(data_dir),
+                                         base_path=data_dir)
 
 
 def stream_dedupe_lines(spark: SparkSession, data_dir: str) -> DataFrame:

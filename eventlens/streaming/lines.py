@@ -32,11 +32,16 @@ IDENTITY = ("user_pseudo_id", "event_timestamp", "event_name", "event_bundle_seq
 DEDUPE_LOOKBACK = _dt.timedelta(days=3)
 
 
-def read_line_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """Export lines stored as Parquet under ``path`` (a folder or a glob), as a stream."""
-    return (spark.readStream.schema(EXPORT_LINE_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .option("basePath", os.path.dirname(path.rstrip("/"))).parquet(path))
+def read_line_stream(spark: SparkSession, path: str, files_per_trigger: int = 1,
+                     base_path: str | None = None) -> DataFrame:
+    """Export lines stored as Parquet under ``path`` (a folder or a glob), as a stream.
+
+    ``base_path`` is needed when ``path`` is a glob naming files directly.
+    """
+    r = spark.readStream.schema(EXPORT_LINE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+    if base_path:
+        r = r.option("basePath", base_path)
+    return r.parquet(path)
 
 
 def good_line_events(lines: DataFrame) -> DataFrame:
