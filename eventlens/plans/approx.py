@@ -1,8 +1,10 @@
 """Approximate dashboards: sketch aggregates whose state is fixed-size per group.
 
-HyperLogLog++ (``approx_count_distinct``) and the Greenwald-Khanna summary behind
+DataSketches HLL (``hll_sketch_agg``) and the Greenwald-Khanna summary behind
 ``percentile_approx`` merge partial states across tasks, so neither a hot group
-nor a large one is ever gathered in one place. Group keys and exact counts stay
+nor a large one is ever gathered in one place. The HLL sketch keeps a list of
+26-bit coupons while a group is small, so small groups come out practically
+exact; large ones get the register estimate. Group keys and exact counts stay
 exact; only the estimate columns are approximate.
 """
 
@@ -14,9 +16,9 @@ from pyspark.sql import functions as F
 from eventlens.plans.common import DEFAULT_SPLIT, PeriodSplit, device_col, revenue_col, with_session
 from eventlens.functions.columns import parse_event_date
 
-# Relative standard deviation of the distinct-count sketches: 1% keeps every
-# estimate within a few percent of the exact count with wide margin.
-DISTINCT_RSD = 0.01
+# log2 of the HLL register count: 2^14 registers give a relative standard error
+# near 0.8%, so a 5% bound is about six standard errors.
+HLL_LG_K = 14
 
 # Accuracy of the quantile summaries: rank error at most 1/ACCURACY.
 QUANTILE_ACCURACY = 10_000
@@ -24,20 +26,25 @@ QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99)
 
 
-def approx_daily_sessions(events: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct(c: str, lg_k: int = HLL_LG_K) -> F.Column:
+    """Estimated number of distinct non-null values of ``c`` (a mergeable sketch)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
+
+
+def approx_daily_sessions(events: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct sessions per event date (text) and medium."""
     base = with_session(events, F.col("traffic_source.medium").alias("medium"))
     return base.groupBy("event_date", "medium").agg(
-        F.approx_count_distinct("session_key", rsd).alias("sessions_estimate"))
+        approx_distinct("session_key", lg_k).alias("sessions_estimate"))
 
 
-def approx_weekly_clients(events: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_weekly_clients(events: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct clients per Monday-start week and device category."""
     d = parse_event_date("event_date")
     base = events.select(F.date_trunc("week", d).cast("date").alias("week"),
                          device_col().alias("device_category"), "user_pseudo_id")
     return base.where(F.col("week").isNotNull()).groupBy("week", "device_category").agg(
-        F.approx_count_distinct("user_pseudo_id", rsd).alias("clients_estimate"))
+        approx_distinct("user_pseudo_id", lg_k).alias("clients_estimate"))
 
 
 def approx_session_depth_quantiles(events: DataFrame, split: PeriodSplit = DEFAULT_SPLIT,
