@@ -69,7 +69,12 @@ def dedupe_lines(stream: DataFrame, out: str, checkpoint: str,
                  lookback: _dt.timedelta = DEDUPE_LOOKBACK) -> DataFrame:
     """Keep each event identity once, the first to arrive; lines with a null part all stay.
 
-    Writes the kept lines under ``out`` (partitioned by ``batch_id``) and returns them.
+    Writes the kept lines under ``out``, partitioned by delivery day and batch id,
+    and returns them. Within a micro-batch the first copy of an identity is a
+    ``min`` over (delivered_at, line_id), an aggregate with a partial step, so an
+    identity delivered very many times is still reduced in every task. Earlier
+    batches are consulted only for the delivery days inside the look-back, which
+    the partition layout prunes to.
     """
     spark = stream.sparkSession
     good = good_line_events(stream).select(
@@ -77,20 +82,27 @@ def dedupe_lines(stream: DataFrame, out: str, checkpoint: str,
         *[F.col(f"event.{c}").alias(c) for c in IDENTITY], F.col("event").alias("event"),
         F.col("event_dt"))
     keyed = F.greatest(*[F.col(c).isNull() for c in IDENTITY]) == F.lit(False)
+    rest = ["delivered_at", "line_id", "file_name", "event", "event_dt"]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        order = Window.partitionBy(*IDENTITY).orderBy("delivered_at", "line_id")
-        first = (batch.where(keyed).withColumn("_rn", F.row_number().over(order))
-                 .where(F.col("_rn") == 1).drop("_rn"))
-        if _exists(spark, out):
+        batch = batch.persist()
+        try:
+            first = (batch.where(keyed).groupBy(*IDENTITY)
+                     .agg(F.min(F.struct(*rest)).alias("_m")).select(*IDENTITY, "_m.*"))
             lo = batch.agg(F.min("delivered_at")).first()[0]
-            kept = spark.read.parquet(out).where(F.col("batch_id") < batch_id)
-            if lo is not None:
-                kept = kept.where(F.col("delivered_at") >= F.lit(lo - lookback))
-            first = first.join(kept.select(*IDENTITY), list(IDENTITY), "left_anti")
-        winners = first.unionByName(batch.where(~keyed))
-        (winners.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out))
+            if lo is not None and _exists(spark, out):
+                since = lo - lookback
+                kept = spark.read.parquet(out).where(
+                    (F.col("delivered_day") >= F.lit(since.date()))
+                    & (F.col("delivered_at") >= F.lit(since)) & (F.col("batch_id") < batch_id))
+                first = first.join(kept.select(*IDENTITY), list(IDENTITY), "left_anti")
+            winners = first.unionByName(batch.where(~keyed))
+            (winners.withColumn("delivered_day", F.to_date("delivered_at"))
+             .withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic")
+             .partitionBy("delivered_day", "batch_id").parquet(out))
+        finally:
+            batch.unpersist()
 
     _run(good.writeStream.foreachBatch(merge), checkpoint)
     return spark.read.parquet(out)
