@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.plans import approx, diagnose, funnels, loads, models, quality, reports
-from eventlens.sources import exports
+from eventlens.sources import exports, layout
 from eventlens.streaming import lines as stream_lines
 from eventlens.sources.tables import new_output_dir, read_export_lines, read_table, work_root
 
@@ -199,6 +199,35 @@ def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.late_event_report(_lines(spark, data_dir))
 
 
+def scan_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored nested event table as it is."""
+    return _events(spark, data_dir)
+
+
+def read_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared load of the export lines; fails on any bad line, writing nothing."""
+    return loads.declared_load(_lines(spark, data_dir),
+                               f"{new_output_dir(spark, 'declared_load')}/ga_events")
+
+
+def normalize_event_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored events with ``event_date`` as a date (either export format)."""
+    return loads.normalize_event_date(_events(spark, data_dir))
+
+
+def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored events with a stable ``_row_id`` per row, repeats included."""
+    return layout.with_row_ids(_events(spark, data_dir))
+
+
+def write_partitioned_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrites the stored events partitioned by date and clustered by name and platform."""
+    target = f"{new_output_dir(spark, 'events_by_date')}/ga_events"
+    events = loads.normalize_event_date(layout.with_row_ids(_events(spark, data_dir)))
+    layout.write_partitioned_clustered(events, target)
+    return spark.read.parquet(target)
+
+
 def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the flat event table and returns it."""
     return loads.flatten_events(_events(spark, data_dir), new_output_dir(spark, "flat_events"))
@@ -285,6 +314,13 @@ def live_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                                           new_output_dir(spark, "live_daily_counts"))
 
 
+def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the export files into a date-partitioned event table; returns the table."""
+    work = new_output_dir(spark, "incremental_ingest")
+    return stream_lines.incremental_ingest(_line_stream(spark, data_dir), f"{work}/ga_events",
+                                           f"{work}/checkpoint", f"{work}/quarantine")
+
+
 def hourly_step_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_lines.hourly_step_counts(_line_stream(spark, data_dir),
                                            new_output_dir(spark, "hourly_step_counts"))

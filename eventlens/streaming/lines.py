@@ -203,3 +203,32 @@ def hourly_step_counts(stream: DataFrame, work: str, steps=FUNNEL_STEPS) -> Data
 def export_lines_path(data_dir: str) -> str:
     """A glob matching the stored export lines (a file source streams folders or globs)."""
     return os.path.join(data_dir, "export_lines*.parquet")
+
+
+def incremental_ingest(stream: DataFrame, target: str, checkpoint: str,
+                       quarantine: str | None = None) -> DataFrame:
+    """Append each newly delivered export file's good lines to the event table once.
+
+    The table is partitioned by ``event_date`` (a date), so a late event lands in
+    its own date's partition and the next report run sees it. The Parquet sink
+    and the checkpoint together make every file count exactly once, also after
+    a restart. Bad lines go to ``quarantine`` (with their reason) when given.
+    """
+    spark = stream.sparkSession
+    c = exports.classify_lines(stream)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            events = exports.good_events(batch).withColumn("batch_id", F.lit(batch_id))
+            (events.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("event_date", "batch_id").parquet(target))
+            if quarantine:
+                (exports.quarantine(batch).withColumn("batch_id", F.lit(batch_id))
+                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy("batch_id").parquet(quarantine))
+        finally:
+            batch.unpersist()
+
+    _run(c.writeStream.foreachBatch(write), checkpoint)
+    return spark.read.parquet(target)

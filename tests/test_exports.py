@@ -127,3 +127,16 @@ def test_odd_tables_load(spark):
         pytest.skip("no odd tables")
     q = jobs.quarantine_bad_lines(spark, odd).collect()
     assert all(r.reason in ("not_json", "type_mismatch", "bad_date") for r in q)
+
+
+def test_declared_load_fails_on_bad_lines_and_loads_good_ones(spark, sf_dir, tmp_path):
+    from eventlens.plans import loads
+    lines = read_export_lines(spark, sf_dir)
+    with pytest.raises(loads.MalformedLineError):
+        loads.declared_load(lines, str(tmp_path / "refused"))
+    assert not os.path.exists(str(tmp_path / "refused"))
+    ok = exports.classify_lines(lines).where(F.col("outcome") != "bad").select("line_id")
+    table = loads.declared_load(lines.join(ok, "line_id"), str(tmp_path / "events"))
+    good = exports.classify_lines(lines).where(F.col("outcome") == "good").count()
+    assert table.count() == good
+    assert dict(table.dtypes)["event_date"] == "date"

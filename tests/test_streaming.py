@@ -140,3 +140,26 @@ def test_restart_between_arrivals(spark, small_dir, good, tmp_path):
 
 def test_stream_schema_is_declared():
     assert [f.name for f in EXPORT_LINE_SCHEMA.fields][-1] == "line"
+
+
+def test_incremental_ingest_appends_each_file_once(spark, small_dir, good, tmp_path):
+    lines = read_export_lines(spark, small_dir)
+    cut = lines.agg(F.percentile_approx("delivered_at", 0.5)).first()[0]
+    land = str(tmp_path / "landing")
+    lines.where(F.col("delivered_at") <= cut).write.mode("append").parquet(land)
+    work = str(tmp_path / "work")
+
+    def run():
+        stream = stream_lines.read_line_stream(spark, land)
+        return stream_lines.incremental_ingest(stream, f"{work}/events", f"{work}/ckpt",
+                                               f"{work}/quarantine")
+
+    run()
+    lines.where(F.col("delivered_at") > cut).write.mode("append").parquet(land)
+    table = run()
+    run()
+    table = spark.read.parquet(f"{work}/events")
+    assert table.count() == len(good)
+    dates = collections.Counter(d for _, _, d in good)
+    got = {r.event_date: r["count"] for r in table.groupBy("event_date").count().collect()}
+    assert got == dict(dates)
