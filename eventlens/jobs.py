@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from eventlens.plans import approx, diagnose, funnels, loads, models, quality, reports
 from eventlens.sources import exports, layout
 from eventlens.streaming import lines as stream_lines
-from eventlens.sources.tables import new_output_dir, read_export_lines, read_table, work_root
+from eventlens.sources.tables import (
+    new_output_dir, read_export_lines, read_table, spread, work_root,
+)
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +174,7 @@ def anomaly_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
 # Loads and the normalized layout ----------------------------------------------------------
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_export_lines(spark, data_dir)
+    return spread(read_export_lines(spark, data_dir))
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,3 +56,17 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least the cluster's default parallelism.
+
+    A scan has one task per file split; an input of a few large unsplittable
+    files would otherwise run a CPU-heavy stage (parsing, checking, writing) on
+    a few cores. Inputs that already have enough splits are returned as they
+    are, so this adds no shuffle at scale.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)

@@ -44,9 +44,14 @@ def read_line_stream(spark: SparkSession, path: str, files_per_trigger: int = 1,
     return r.parquet(path)
 
 
+def spread_stream(lines: DataFrame) -> DataFrame:
+    """Arriving lines spread over the default parallelism before the per-line checks."""
+    return lines.repartition(lines.sparkSession.sparkContext.defaultParallelism)
+
+
 def good_line_events(lines: DataFrame) -> DataFrame:
     """Good lines with their line metadata and the parsed event (stateless, per row)."""
-    c = exports.classify_lines(lines)
+    c = exports.classify_lines(spread_stream(lines))
     return c.where(F.col("outcome") == exports.GOOD).select(
         "line_id", "file_name", "delivered_at", "event_dt", "event")
 
@@ -215,7 +220,7 @@ def incremental_ingest(stream: DataFrame, target: str, checkpoint: str,
     a restart. Bad lines go to ``quarantine`` (with their reason) when given.
     """
     spark = stream.sparkSession
-    c = exports.classify_lines(stream)
+    c = exports.classify_lines(spread_stream(stream))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
