@@ -14,10 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.columns import (
-    ANOMALY, BASELINE, FUNNEL_STEPS, parse_event_date, pct_hundredths, rounded_pct,
-    source_medium, step_flag,
-)
+from eventlens.functions.columns import ANOMALY, BASELINE, rounded_pct, source_medium
 from eventlens.operators.funnel import reached, session_step_flags
 from eventlens.plans.common import (
     DEFAULT_SPLIT, PeriodSplit, device_col, medium_col, revenue_col, with_session,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.columns import FUNNEL_STEPS, rounded_pct, source_medium
 from eventlens.operators.funnel import funnel_counts, reached, session_step_flags, side_by_side
 from eventlens.plans.common import (
-    DEFAULT_SPLIT, PeriodSplit, device_col, medium_col, revenue_col, txn_col, with_session,
+    DEFAULT_SPLIT, PeriodSplit, device_col, with_session,
 )
 
 
