@@ -10,8 +10,9 @@ a restarted query resumes where it stopped and never counts a line twice:
   winners are written as the batch's own partition, so a replayed batch
   overwrites itself instead of appending twice;
 * counters are streaming aggregations in update mode. Each micro-batch writes
-  the groups it changed, tagged with the batch id; the current value of a group
-  is its row from the latest batch that touched it.
+  the groups it changed, tagged with the batch id (a change feed for alerting);
+  the current counters are read straight from the query's state store, one row
+  per group, so reading them never scans the change history.
 """
 
 from __future__ import annotations
@@ -122,7 +123,7 @@ def _update_counts(agg: DataFrame, out: str, checkpoint: str) -> None:
 
 
 def current_groups(spark: SparkSession, out: str, keys) -> DataFrame:
-    """The latest row of each group written by :func:`_update_counts`.
+    """The latest row of each group in a change feed written by :func:`_update_counts`.
 
     Per group the row with the largest batch id wins; the reduction is a
     ``max_by`` aggregate with a partial step per task.
@@ -134,6 +135,16 @@ def current_groups(spark: SparkSession, out: str, keys) -> DataFrame:
     return latest.select(*keys, "_v.*")
 
 
+def current_counts(spark: SparkSession, checkpoint: str, value: str = "count") -> DataFrame:
+    """Current counters of a streaming count aggregation, read from its state store.
+
+    One row per group as of the last committed micro-batch: the grouping keys
+    followed by the count, named ``value``.
+    """
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select("key.*", F.col("value.count").alias(value))
+
+
 def session_funnel(stream: DataFrame, work: str) -> DataFrame:
     """Per session: which funnel steps it reached, its counted events and its last event time.
 
@@ -180,10 +191,9 @@ def live_daily_counts(stream: DataFrame, work: str) -> DataFrame:
     ev = F.col("event")
     base = good.select(F.col("event_dt").alias("event_date"),
                        session_key(ev["user_pseudo_id"], ev["event_params"]).alias("session_key"))
-    agg = base.groupBy("event_date", "session_key").agg(F.count(F.lit(1)).alias("events"))
-    out = f"{work}/date_sessions"
-    _update_counts(agg, out, f"{work}/checkpoint/date_sessions")
-    cur = current_groups(spark, out, ["event_date", "session_key"])
+    agg = base.groupBy("event_date", "session_key").count()
+    _update_counts(agg, f"{work}/date_sessions", f"{work}/checkpoint/date_sessions")
+    cur = current_counts(spark, f"{work}/checkpoint/date_sessions", "events")
     return cur.groupBy("event_date").agg(F.sum("events").cast("long").alias("events"),
                                          F.count("session_key").alias("sessions"))
 
@@ -198,11 +208,9 @@ def hourly_step_counts(stream: DataFrame, work: str, steps=FUNNEL_STEPS) -> Data
         ev["device"]["category"].alias("device_category"),
         ev["event_name"].alias("event_name"),
     ).where(F.col("hour").isNotNull() & F.col("event_name").isin(*steps))
-    agg = base.groupBy("hour", "device_category", "event_name").agg(
-        F.count(F.lit(1)).alias("events"))
-    out = f"{work}/hourly"
-    _update_counts(agg, out, f"{work}/checkpoint/hourly")
-    return current_groups(spark, out, ["hour", "device_category", "event_name"])
+    agg = base.groupBy("hour", "device_category", "event_name").count()
+    _update_counts(agg, f"{work}/hourly", f"{work}/checkpoint/hourly")
+    return current_counts(spark, f"{work}/checkpoint/hourly", "events")
 
 
 def export_lines_path(data_dir: str) -> str:
