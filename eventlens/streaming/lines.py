@@ -135,14 +135,21 @@ def current_groups(spark: SparkSession, out: str, keys) -> DataFrame:
     return latest.select(*keys, "_v.*")
 
 
-def current_counts(spark: SparkSession, checkpoint: str, value: str = "count") -> DataFrame:
-    """Current counters of a streaming count aggregation, read from its state store.
+def current_counts(agg: DataFrame, checkpoint: str, value: str = "count") -> DataFrame:
+    """Current counters of the streaming count aggregation ``agg``, from its state store.
 
     One row per group as of the last committed micro-batch: the grouping keys
-    followed by the count, named ``value``.
+    followed by the count, named ``value``. A query that has seen no data yet
+    has no state and gives no rows.
     """
+    spark = agg.sparkSession
+    keys = [c for c in agg.columns if c != "count"]
+    if not _exists(spark, f"{checkpoint}/state"):
+        empty = spark.createDataFrame([], agg.schema)
+        return empty.select(*keys, F.col("count").alias(value))
     state = spark.read.format("statestore").load(checkpoint)
-    return state.select("key.*", F.col("value.count").alias(value))
+    return state.select(*[F.col(f"key.{k}").alias(k) for k in keys],
+                        F.col("value.count").alias(value))
 
 
 def session_funnel(stream: DataFrame, work: str) -> DataFrame:
@@ -193,7 +200,7 @@ def live_daily_counts(stream: DataFrame, work: str) -> DataFrame:
                        session_key(ev["user_pseudo_id"], ev["event_params"]).alias("session_key"))
     agg = base.groupBy("event_date", "session_key").count()
     _update_counts(agg, f"{work}/date_sessions", f"{work}/checkpoint/date_sessions")
-    cur = current_counts(spark, f"{work}/checkpoint/date_sessions", "events")
+    cur = current_counts(agg, f"{work}/checkpoint/date_sessions", "events")
     return cur.groupBy("event_date").agg(F.sum("events").cast("long").alias("events"),
                                          F.count("session_key").alias("sessions"))
 
@@ -210,7 +217,7 @@ def hourly_step_counts(stream: DataFrame, work: str, steps=FUNNEL_STEPS) -> Data
     ).where(F.col("hour").isNotNull() & F.col("event_name").isin(*steps))
     agg = base.groupBy("hour", "device_category", "event_name").count()
     _update_counts(agg, f"{work}/hourly", f"{work}/checkpoint/hourly")
-    return current_counts(spark, f"{work}/checkpoint/hourly", "events")
+    return current_counts(agg, f"{work}/checkpoint/hourly", "events")
 
 
 def export_lines_path(data_dir: str) -> str:
