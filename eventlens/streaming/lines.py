@@ -193,7 +193,6 @@ def live_daily_counts(stream: DataFrame, work: str) -> DataFrame:
     figures are summed from the current counters, so a late line updates its
     own date whenever it arrives.
     """
-    spark = stream.sparkSession
     good = good_line_events(stream)
     ev = F.col("event")
     base = good.select(F.col("event_dt").alias("event_date"),
@@ -207,7 +206,6 @@ def live_daily_counts(stream: DataFrame, work: str) -> DataFrame:
 
 def hourly_step_counts(stream: DataFrame, work: str, steps=FUNNEL_STEPS) -> DataFrame:
     """Funnel events per UTC hour of the event, device category and event name."""
-    spark = stream.sparkSession
     good = good_line_events(stream)
     ev = F.col("event")
     base = good.select(
