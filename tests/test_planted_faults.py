@@ -53,3 +53,12 @@ def test_quiet_on_a_steady_series(spark):
     assert diagnose.step_rate_alerts(events).count() == 0
     assert diagnose.weekly_shift_alerts(events).count() == 0
     assert diagnose.anomaly_onset(events).where(F.col("drop_pct") > 0).count() == 0
+
+
+def test_refresh_writes_each_report(spark, sf_dir):
+    names = ("daily_trend", "period_funnel", "step_outages")
+    manifest = {r.report: r for r in jobs.refresh_reports(spark, sf_dir, names).collect()}
+    assert set(manifest) == set(names)
+    for name, r in manifest.items():
+        assert spark.read.parquet(r.path).count() == r.row_count
+        assert r.row_count == getattr(jobs, name)(spark, sf_dir).count()
