@@ -174,8 +174,8 @@ def session_funnel(stream: DataFrame, work: str) -> DataFrame:
     ).where(F.col("session_key").isNotNull())
     steps = FUNNEL_STEPS[1:]
     agg = base.groupBy("session_key").agg(
-        F.first("user_pseudo_id").alias("user_pseudo_id"),
-        F.first("ga_session_id").alias("ga_session_id"),
+        F.max("user_pseudo_id").alias("user_pseudo_id"),
+        F.max("ga_session_id").alias("ga_session_id"),
         *[F.max(F.col("event_name") == F.lit(s)).alias(f"reached_{s}") for s in steps],
         F.count(F.lit(1)).alias("events"), F.max("ts").alias("last_event"))
     out = f"{work}/sessions"
