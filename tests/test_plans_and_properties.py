@@ -62,3 +62,19 @@ def test_child_counts_equal_summed_array_sizes(spark, sf_dir, events):
         total = events.select(F.explode_outer(a).alias("e")).where(
             F.col("e").isNotNull()).count()
         assert counts[f"ga_events__{a}"] == total
+
+
+def test_row_ids_are_unique_and_stable(spark, sf_dir):
+    ids = jobs.assign_row_ids(spark, sf_dir).select("_row_id")
+    first = sorted(r[0] for r in ids.collect())
+    assert len(first) == len(set(first))
+    again = sorted(r[0] for r in jobs.assign_row_ids(spark, sf_dir).repartition(5)
+                   .select("_row_id").collect())
+    assert again == first
+
+
+def test_clustered_write_keeps_every_row(spark, sf_dir):
+    table = jobs.write_partitioned_clustered(spark, sf_dir)
+    src = jobs.scan_events(spark, sf_dir)
+    assert table.count() == src.count()
+    assert dict(table.dtypes)["event_date"] == "date"
