@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -49,12 +48,17 @@ def work_root(spark: SparkSession) -> str:
 
 
 def new_output_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder under the working root for one run of ``job``."""
-    root = work_root(spark)
-    path = f"{root}/eventlens/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """An unused path under the working root for one run of ``job``; its writer creates it."""
+    return f"{work_root(spark)}/eventlens/{job}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to the working root and read back, so that later steps and retries
+    read the stored rows and never repeat the work above them."""
+    spark = df.sparkSession
+    path = new_output_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def spread(df: DataFrame) -> DataFrame:
