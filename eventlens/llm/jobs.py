@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm import decision_list, rank_queue_bpe, token_shards
+from eventlens.llm import (
+    byte_cnn, decision_list, licence_digests, path_templates, phrase_index, rank_queue_bpe, token_shards,
+)
 from eventlens.sources.tables import new_output_dir, read_table, stored
 
 END_OF_DOCUMENT = 1
@@ -48,3 +50,57 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return ids.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                       F.sha2("ids", 256).alias("ids_sha256"),
                       F.sha2(rank_queue_bpe.decode("ids", ranks), 256).alias("decoded_sha256"))
+
+
+#: Host and path rules: what an address that fits is.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block",
+             "com/fr/": "allow", "com/de/": "block"}
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allows or blocks every page address: by the rules, or by the template that it falls
+    under, judged by the addresses that the rules decide."""
+    url = F.col("url")
+    pages = read_table(spark, data_dir, "pages").select(
+        "page_id", path_templates.host_of(url).alias("host"), path_templates.path_of(url).alias("path"))
+    pages = pages.withColumn("rule", path_templates.matching_rule(F.col("host"), F.col("path"), URL_RULES))
+    by_rule = F.when(F.lit(False), F.lit(None).cast("string"))
+    for rule, verdict in URL_RULES.items():
+        by_rule = by_rule.when(F.col("rule") == rule, F.lit(verdict))
+    judged = path_templates.judge(pages, by_rule == "block")
+    verdict = F.coalesce(by_rule, F.when(F.col("rejected"), F.lit("block")).otherwise(F.lit("allow")))
+    return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "template")
+
+
+def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that are, or hold as a line, a known licence text."""
+    known = spark.createDataFrame(licence_digests.KNOWN, "licence string, text string")
+    return licence_digests.find_licences(read_table(spark, data_dir, "documents"), known)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the benchmark items whose passages it holds."""
+    found = phrase_index.contamination(read_table(spark, data_dir, "documents"),
+                                       read_table(spark, data_dir, "benchmark"))
+    items = F.array_sort(F.transform("item_ids", lambda i: i.cast("string")))
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", items), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+#: Scores from here on count as good.
+GOOD_SCORE = 0.7
+
+
+def held_out(doc_id: Column) -> Column:
+    """Documents whose labels no model may learn from: about a quarter, by their ids' checksum."""
+    return F.crc32(doc_id.cast("string")) % 4 == 2
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, by a network that never saw the held-out labels."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(~held_out(F.col("doc_id")))
+    net = byte_cnn.fit_from_labels(docs, labels)
+    return (docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), byte_cnn.score("text", net).alias("score"))
+            .withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int")))
