@@ -227,3 +227,11 @@ def learn_from_labels(statistics: DataFrame, labels: DataFrame,
                       *(c.alias(name) for name, c in measured.items()))
               .orderBy("pick", "doc_id", *measured).limit(max_rows).toPandas())
     return learn_rejections(sample[list(measured)], (sample["quality"] == 0).to_numpy())
+
+
+def keep_clean(docs: DataFrame, rules: list[Rule]) -> DataFrame:
+    """The rows of ``docs`` that neither the base rules nor ``rules`` reject, unchanged."""
+    own = "_text_statistics"
+    values = [F.col(f"{own}.{name}") for name in STATISTICS]
+    failed = base_failed(values[0], values[STATISTICS.index("n_repeat_words")])
+    return docs.withColumn(own, text_statistics("text")).where(~failed & verdict(rules, rates(*values))).drop(own)

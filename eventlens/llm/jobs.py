@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm import (
-    byte_cnn, decision_list, licence_digests, path_templates, phrase_index, rank_queue_bpe, token_shards,
+    byte_cnn, decision_list, licence_digests, parity_join, path_templates, phrase_index, rank_queue_bpe,
+    token_shards,
 )
 from eventlens.sources.tables import new_output_dir, read_table, stored
 
@@ -104,3 +105,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     net = byte_cnn.fit_from_labels(docs, labels)
     return (docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), byte_cnn.score("text", net).alias("score"))
             .withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int")))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the group of near duplicates that it belongs to."""
+    return parity_join.near_duplicates(read_table(spark, data_dir, "documents"))
