@@ -23,6 +23,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Anything but ASCII digits, lower-case letters and characters beyond ASCII.
 BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW = 10
+#: Benchmark terms that every executor may hold: some tens of MB.
+MAX_BROADCAST_TERMS = 500_000
 
 
 def words(text: Column) -> Column:
@@ -47,6 +49,8 @@ def build_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
     The empty term stands at the position after each document's last word."""
     wanted = terms.select("term").where("term <> ''").distinct()
     wanted = wanted.union(terms.sparkSession.createDataFrame([("",)], "term string"))
+    if wanted.count() <= MAX_BROADCAST_TERMS:  # else both sides are shuffled
+        wanted = F.broadcast(wanted)
     placed = docs.select("doc_id", F.posexplode(F.array_append(words(F.col("text")), F.lit(""))).alias("position", "term"))
     return stored(placed.join(wanted, "term").select("term", "doc_id", "position"), "term_postings")
 
@@ -73,11 +77,13 @@ def find_phrases(docs: DataFrame, index: DataFrame, wins: DataFrame) -> DataFram
             .where("places = least(size, 2)"))
     maybe = (both.join(wins, "window_id").groupBy("doc_id")
              .agg(F.collect_list(F.struct("begin", "item_id", "terms")).alias("maybe")))
-    found = F.filter("maybe", lambda m: F.slice("w", m["begin"] + 1, F.size(m["terms"])) == m["terms"])
+    # the text is cut into words once, outside the comparisons
+    found = F.flatten(F.transform(F.array(words(F.col("text"))), lambda w: F.filter(
+        "maybe", lambda m: F.slice(w, m["begin"] + 1, F.size(m["terms"])) == m["terms"])))
     hit = F.array_distinct(F.flatten(F.transform(
         "found", lambda m: F.sequence(m["begin"], m["begin"] + F.size(m["terms"]) - 1))))
     return (docs.select("doc_id", "text").join(maybe, "doc_id")
-            .select("doc_id", "maybe", words(F.col("text")).alias("w")).select("doc_id", found.alias("found"))
+            .select("doc_id", found.alias("found"))
             .where(F.size("found") > 0)
             .select("doc_id", F.size(hit).cast("long").alias("n_hit"), F.array_distinct("found.item_id").alias("item_ids")))
 
