@@ -39,7 +39,7 @@ SELECT_EVERY = 256
 FOOTER = "<6Q8s"
 SEQUENCE = "<qQQQQ"
 #: Words remembered by a Python worker; beyond this, new ones are forgotten after their batch.
-MAX_REMEMBERED = 700_000
+MAX_REMEMBERED = 500_000
 MANIFEST = "file string, first_doc long, n_docs long, n_tokens long"
 
 
@@ -110,15 +110,34 @@ class WordIds:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.remembered: dict[str, bytes] = {"": b""}
+        self.remembered: dict[str, bytes] = {}
+        self.bare: dict[str, bytes] = {}
+
+    def _learn(self, words: list[str]) -> None:
+        """Remembers the ids of new words. The tokenizer lower-cases and parts letters from
+        punctuation, so it sees the bare word only if that is new as well."""
+        parts = []
+        for word in words:
+            core = word.rstrip(".,")
+            if core == word or not core[-1:].isalnum():
+                core = word
+            tail = word[len(core):]
+            parts.append((core.lower() if core.isascii() else core, tail))
+        new = list({p for pair in parts for p in pair}.difference(self.bare))
+        for i in range(0, len(new), 10_000):
+            some = new[i:i + 10_000]
+            for part, coded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.bare[part] = np.array(coded.ids, self.type).tobytes()
+        for word, (core, tail) in zip(words, parts):
+            self.remembered[word] = self.bare[core] + self.bare[tail]
+        if len(self.bare) > MAX_REMEMBERED:
+            for part in new:
+                del self.bare[part]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         words = [t.replace("\n", " ").split(" ") for t in texts]
         new = list(set().union(*words).difference(self.remembered))
-        for i in range(0, len(new), 10_000):
-            some = new[i:i + 10_000]
-            for word, coded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.remembered[word] = np.array(coded.ids, self.type).tobytes()
+        self._learn(new)
         get = self.remembered.__getitem__
         out = [b"".join(map(get, w)) for w in words]
         full = len(self.remembered) > MAX_REMEMBERED
