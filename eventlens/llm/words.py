@@ -93,7 +93,7 @@ def blocks(texts: pa.Array) -> Iterator[Block]:
         i = j
 
 
-def text_groups(texts: pa.Array, most_bytes: int = 16 * BLOCK_BYTES) -> Iterator[list[str]]:
+def text_groups(texts: pa.Array, most_bytes: int = 4 * BLOCK_BYTES) -> Iterator[list[str]]:
     """The texts of a batch as strings, some ``most_bytes`` at a time; null counts as empty."""
     sizes = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False))
     i = 0
