@@ -33,6 +33,11 @@ def words(text: Column) -> Column:
     return F.filter(parts, lambda w: w != "")
 
 
+def _small(terms: DataFrame) -> DataFrame:
+    """``terms`` to be broadcast if they are counted to fit; else both sides of a join are shuffled."""
+    return F.broadcast(terms) if terms.count() <= MAX_BROADCAST_TERMS else terms
+
+
 def windows(items: DataFrame, width: int = WINDOW) -> DataFrame:
     """(window_id, item_id, terms): every run of ``width`` words of an item, or all words of a
     shorter one."""
@@ -49,8 +54,7 @@ def build_index(docs: DataFrame, terms: DataFrame) -> DataFrame:
     The empty term stands at the position after each document's last word."""
     wanted = terms.select("term").where("term <> ''").distinct()
     wanted = wanted.union(terms.sparkSession.createDataFrame([("",)], "term string"))
-    if wanted.count() <= MAX_BROADCAST_TERMS:  # else both sides are shuffled
-        wanted = F.broadcast(wanted)
+    wanted = _small(wanted)
     placed = docs.select("doc_id", F.posexplode(F.array_append(words(F.col("text")), F.lit(""))).alias("position", "term"))
     return stored(placed.join(wanted, "term").select("term", "doc_id", "position"), "term_postings")
 
@@ -69,8 +73,8 @@ def _rarest(index: DataFrame, wins: DataFrame, count: int) -> DataFrame:
 def find_phrases(docs: DataFrame, index: DataFrame, wins: DataFrame) -> DataFrame:
     """(doc_id, n_hit, item_ids): documents that hold whole windows, with the number of their
     words inside any of them and the items found."""
-    rare = _rarest(index, wins, 2)
-    begins = (index.join(rare, "term").select("window_id", "doc_id", "place", "size",
+    rare = stored(_rarest(index, wins, 2), "rarest_terms")
+    begins = (index.join(_small(rare), "term").select("window_id", "doc_id", "place", "size",
                                               (F.col("position") - F.col("offset")).alias("begin"))
               .where("begin >= 0"))
     both = (begins.groupBy("window_id", "doc_id", "begin", "size").agg(F.count_distinct("place").alias("places"))
