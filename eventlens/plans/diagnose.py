@@ -281,7 +281,8 @@ def anomaly_diagnosis(events: DataFrame, split: PeriodSplit = DEFAULT_SPLIT,
         "start_date", "end_date", F.col("days").cast("double").alias("value"),
         F.lit("sessions without add_to_cart").alias("detail")))
     sh = attribution_shift(events, split).where(
-        F.abs("pct_change_per_day") >= F.lit(shift_threshold))
+        F.col("pct_change_per_day").isNull()  # a channel without baseline sessions
+        | (F.abs("pct_change_per_day") >= F.lit(shift_threshold)))
     parts.append(sh.select(
         F.lit("attribution_shift").alias("finding"), F.col("source_medium").alias("subject"),
         F.lit(split.baseline_end + _dt.timedelta(days=1)).alias("start_date"),

@@ -15,7 +15,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,7 +47,7 @@ def session_table(events: DataFrame) -> DataFrame:
     return base.groupBy("user_pseudo_id", "session_key").agg(
         F.min("ts").alias("start_ts"),
         F.min_by("channel", "ts").alias("channel"),
-        F.max(F.col("event_name") == "purchase").alias("converted"))
+        F.max(F.coalesce(F.col("event_name") == "purchase", F.lit(False))).alias("converted"))
 
 
 def transition_counts(sessions: DataFrame) -> DataFrame:
@@ -190,17 +190,13 @@ def session_forecast_alerts(events: DataFrame, split: PeriodSplit = DEFAULT_SPLI
     base = with_session(events, channel_col().alias("channel"), device_col().alias("device"),
                         split=split, date_text=False)
     daily = (base.where(F.col("dt").isNotNull())
-             .withColumn("series", F.concat_ws("|", F.col("channel"),
-                                               F.coalesce(F.col("device"), F.lit("(null)"))))
-             .groupBy("series", "channel", "device", "dt")
+             .groupBy("channel", "device", "dt")
              .agg(F.count_distinct("session_key").alias("sessions")))
-    spine = daily_spine(daily.select("series", "dt", "sessions"), ["series"], "dt", "sessions",
-                        split.start, split.end)
-    names = daily.select("series", "channel", "device").dropDuplicates(["series"])
-    full = spine.join(names, "series").withColumn("dow", F.dayofweek("dt")).withColumn(
+    spine = daily_spine(daily, ["channel", "device"], "dt", "sessions", split.start, split.end)
+    full = spine.withColumn("dow", F.dayofweek("dt")).withColumn(
         "in_base", F.col("dt") <= F.lit(split.baseline_end))
-    by_dow = Window.partitionBy("series", "dow")
-    by_series = Window.partitionBy("series")
+    by_dow = Window.partitionBy("channel", "device", "dow")
+    by_series = Window.partitionBy("channel", "device")
     fit = full.withColumn("forecast", F.avg(F.when(F.col("in_base"), F.col("sessions")))
                           .over(by_dow))
     fit = fit.withColumn("resid", F.col("sessions") - F.col("forecast"))
@@ -217,36 +213,31 @@ def session_forecast_alerts(events: DataFrame, split: PeriodSplit = DEFAULT_SPLI
         "direction", F.when(F.col("z_score") > 0, "above").otherwise("below"))
 
 
-# Most distinct media or devices turned into feature columns.
-MAX_FEATURE_VALUES = 200
-
-
-def _bounded_values(df: DataFrame, col: str, limit: int) -> list:
-    """The distinct non-null values of a low-cardinality column; fails above ``limit``."""
-    vals = df.select(col).where(F.col(col).isNotNull()).distinct()
-    n = vals.count()
-    if n > limit:
-        raise ValueError(f"{n} distinct {col} values exceed {limit} feature columns")
-    return sorted(r[0] for r in vals.collect())
+# Width of the hashed channel and device mix; unlike values rarely share a place.
+MIX_WIDTH = 256
 
 
 def day_features(events: DataFrame, split: PeriodSplit = DEFAULT_SPLIT) -> DataFrame:
-    """Per parsed date: each medium's and each device's share of the day's sessions,
-    plus the share of sessions that reached add-to-cart, as columns."""
+    """Per parsed date: sessions, the share that reached add-to-cart (cart_share), and ``mix``,
+    the share of sessions per medium and per device, each value hashed to one of MIX_WIDTH places."""
     medium = F.lower(F.trim(F.col("traffic_source.medium")))
     base = with_session(events, medium.alias("medium"), device_col().alias("device"),
                         F.col("event_name"), split=split, date_text=False).where(
         F.col("dt").isNotNull() & F.col("session_key").isNotNull())
     per_session = base.groupBy("dt", "session_key").agg(
         F.min("medium").alias("medium"), F.min("device").alias("device"),
-        F.max(F.col("event_name") == "add_to_cart").cast("int").alias("cart"))
-    media = _bounded_values(per_session, "medium", MAX_FEATURE_VALUES)
-    devices = _bounded_values(per_session, "device", MAX_FEATURE_VALUES)
-    total = F.count(F.lit(1))
-    aggs = [total.alias("sessions"), (F.sum("cart") / total).alias("cart_share")]
-    aggs += [(F.count_if(F.col("medium") == m) / total).alias(f"medium={m}") for m in media]
-    aggs += [(F.count_if(F.col("device") == d) / total).alias(f"device={d}") for d in devices]
-    return per_session.groupBy("dt").agg(*aggs)
+        F.coalesce(F.max(F.col("event_name") == "add_to_cart"), F.lit(False)).cast("int").alias("cart"))
+    kinds = F.array(*(F.when(F.col(c).isNotNull(), F.pmod(F.xxhash64(F.lit(c), c), F.lit(MIX_WIDTH)))
+                      for c in ("medium", "device")), F.lit(-1))
+    places = (per_session.select("dt", "cart", F.explode(kinds).alias("place")).where("place IS NOT NULL")
+              .groupBy("dt", "place").agg(F.count(F.lit(1)).alias("n"), F.sum("cart").alias("carts")))
+    per_day = places.groupBy("dt").agg(  # MIX_WIDTH + 1 entries a day at most; place -1 has all sessions
+        F.max(F.when(F.col("place") == -1, F.col("n"))).alias("sessions"),
+        F.max(F.when(F.col("place") == -1, F.col("carts"))).alias("carts"),
+        F.map_from_entries(F.collect_list(F.struct("place", "n"))).alias("found"))
+    mix = F.transform(F.sequence(F.lit(0), F.lit(MIX_WIDTH - 1)), lambda i: F.coalesce(
+        F.try_element_at("found", i.cast("long")), F.lit(0)) / F.col("sessions"))
+    return per_day.select("dt", "sessions", (F.col("carts") / F.col("sessions")).alias("cart_share"), mix.alias("mix"))
 
 
 def day_regime_clusters(events: DataFrame, split: PeriodSplit = DEFAULT_SPLIT, k: int = 2,
@@ -254,14 +245,10 @@ def day_regime_clusters(events: DataFrame, split: PeriodSplit = DEFAULT_SPLIT, k
     """Days clustered by channel and device mix with k-means; no break date is given.
 
     Output: event_date, cluster (0 is the cluster of the earliest day, so it
-    reads as the normal regime), sessions, cart_share and the distance to the
-    cluster centre.
+    reads as the normal regime), sessions and cart_share.
     """
     feats = day_features(events, split)
-    cols = [c for c in feats.columns if c not in ("dt", "sessions")]
-    vec = VectorAssembler(inputCols=[f"`{c}`" for c in cols], outputCol="features",
-                          handleInvalid="keep").transform(
-        feats.fillna(0.0, subset=cols))
+    vec = feats.withColumn("features", array_to_vector(F.array_append("mix", F.col("cart_share"))))
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="raw").fit(vec)
     pred = model.transform(vec)
     first = pred.orderBy("dt").select("raw").first()[0]

@@ -51,9 +51,11 @@ def spread_stream(lines: DataFrame) -> DataFrame:
 
 
 def good_line_events(lines: DataFrame) -> DataFrame:
-    """Good lines with their line metadata and the parsed event (stateless, per row)."""
+    """Good lines with their line metadata and the parsed event (stateless, per row).
+
+    A line whose only fault is an unreadable date stays, with a null date."""
     c = exports.classify_lines(spread_stream(lines))
-    return c.where(F.col("outcome") == exports.GOOD).select(
+    return c.where((F.col("outcome") == exports.GOOD) | (F.col("reason") == exports.BAD_DATE)).select(
         "line_id", "file_name", "delivered_at", "event_dt", "event")
 
 
@@ -208,8 +210,9 @@ def hourly_step_counts(stream: DataFrame, work: str, steps=FUNNEL_STEPS) -> Data
     """Funnel events per UTC hour of the event, device category and event name."""
     good = good_line_events(stream)
     ev = F.col("event")
+    micros = ev["event_timestamp"].try_cast("long")
     base = good.select(
-        F.date_trunc("hour", micros_to_timestamp(ev["event_timestamp"])).alias("hour"),
+        F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000))).alias("hour"),
         ev["device"]["category"].alias("device_category"),
         ev["event_name"].alias("event_name"),
     ).where(F.col("hour").isNotNull() & F.col("event_name").isin(*steps))
