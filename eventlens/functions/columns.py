@@ -24,17 +24,22 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def bag_value(bag: str | Column, key: str, slot: str) -> Column:
+def bag_value(bag: str | Column, key: str, slot: str, strict: bool = False) -> Column:
     """One value slot of the first bag element whose key equals ``key`` exactly.
 
     A NULL or empty bag, or a bag without the key, gives NULL; later elements
-    with the same key are ignored. ``array_position`` over the key array reads
+    with the same key are ignored, or fail the query if ``strict`` (see
+    ``strict_param_conflicts`` for the events that would). ``array_position`` over the key array reads
     only the ``key`` leaf and the requested slot, so the scan stays pruned
     (a lambda such as ``filter`` would force every slot to be read).
     """
     b = _col(bag)
     pos = F.array_position(b.getField("key"), F.lit(key))
-    return F.get(b.getField("value").getField(slot), (pos - 1).cast("int"))
+    found = F.get(b.getField("value").getField(slot), (pos - 1).cast("int"))
+    if not strict:
+        return found
+    return F.when(bag_key_count(b, key) > 1, F.raise_error(F.lit(f"parameter {key} occurs more than once"))
+                  ).otherwise(found)
 
 
 def bag_key_count(bag: str | Column, key: str) -> Column:

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.plans import approx, diagnose, funnels, loads, models, quality, reports
+from eventlens.plans import approx, diagnose, funnels, loads, merge, models, quality, reports
 from eventlens.sources import exports, layout
 from eventlens.streaming import lines as stream_lines
 from eventlens.sources.tables import (
-    new_output_dir, read_export_lines, read_table, spread, work_root,
+    job_dir, new_output_dir, read_export_lines, read_table, spread, stored, table_path, work_root,
 )
 
 
@@ -164,6 +164,10 @@ def step_rate_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnose.step_rate_zscores(_events(spark, data_dir))
 
 
+def revenue_loss_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnose.revenue_loss_drivers(_events(spark, data_dir))
+
+
 def anomaly_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """All diagnoses over one checkpointed narrow projection of the event table."""
     work_root(spark)
@@ -230,6 +234,12 @@ def write_partitioned_clustered(spark: SparkSession, data_dir: str) -> DataFrame
     return spark.read.parquet(target)
 
 
+def merge_resent_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the event table merged with the re-delivered batch; returns each event's version."""
+    merged = merge.merge_resent(_events(spark, data_dir), read_table(spark, data_dir, "ga_resent_events"))
+    return merge.merged_versions(stored(merged, "merged_events"))
+
+
 def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the flat event table and returns it."""
     return loads.flatten_events(_events(spark, data_dir), new_output_dir(spark, "flat_events"))
@@ -273,6 +283,14 @@ def bag_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.bag_key_profile(_events(spark, data_dir))
 
 
+def campaign_tagging_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.campaign_tagging_audit(_events(spark, data_dir))
+
+
+def strict_param_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.strict_param_conflicts(_events(spark, data_dir))
+
+
 # Approximate dashboards --------------------------------------------------------------------
 
 def approx_daily_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,7 +318,7 @@ def _line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedupe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams the export lines, keeping each event identity once; returns the kept lines."""
-    work = new_output_dir(spark, "stream_dedupe")
+    work = job_dir(spark, "stream_dedupe", data_dir)
     kept = stream_lines.dedupe_lines(_line_stream(spark, data_dir), f"{work}/kept",
                                      f"{work}/checkpoint")
     return kept.select("line_id", "file_name", *stream_lines.IDENTITY)
@@ -308,24 +326,29 @@ def stream_dedupe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_lines.session_funnel(_line_stream(spark, data_dir),
-                                       new_output_dir(spark, "stream_session_funnel"))
+                                       job_dir(spark, "stream_session_funnel", data_dir))
 
 
 def live_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_lines.live_daily_counts(_line_stream(spark, data_dir),
-                                          new_output_dir(spark, "live_daily_counts"))
+                                          job_dir(spark, "live_daily_counts", data_dir))
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams the export files into a date-partitioned event table; returns the table."""
-    work = new_output_dir(spark, "incremental_ingest")
+    work = job_dir(spark, "incremental_ingest", data_dir)
     return stream_lines.incremental_ingest(_line_stream(spark, data_dir), f"{work}/ga_events",
                                            f"{work}/checkpoint", f"{work}/quarantine")
 
 
 def hourly_step_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_lines.hourly_step_counts(_line_stream(spark, data_dir),
-                                           new_output_dir(spark, "hourly_step_counts"))
+                                           job_dir(spark, "hourly_step_counts", data_dir))
+
+
+def session_window_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_lines.session_window_funnel(_line_stream(spark, data_dir),
+                                              job_dir(spark, "session_window_funnel", data_dir))
 
 
 # Models -------------------------------------------------------------------------------------
@@ -348,32 +371,40 @@ def day_regime_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Refresh ------------------------------------------------------------------------------------
 
-# Reports and alert tables rebuilt after each ingest, by job name.
-REFRESHED_REPORTS = (
+# Reports and alert tables rebuilt after each ingest: those that read the shared report columns ...
+SHARED_REPORTS = (
     "daily_trend", "medium_share", "medium_daily_trend", "daily_segment_facts", "segment_rates",
-    "executive_summary", "period_kpis", "device_share", "country_conversion", "top_pages",
-    "transaction_revenue_daily", "daily_active_users", "event_volume_by_name",
-    "period_funnel", "device_funnel", "worst_funnel_step", "checkout_rate_by_device",
-    "daily_device_funnel", "funnel_by_channel", "mobile_cart_by_os_browser",
+    "executive_summary", "period_kpis", "device_share", "country_conversion", "top_pages", "top_clients_daily",
+    "transaction_revenue_daily", "daily_active_users", "event_volume_by_name", "session_summary",
+    "new_vs_returning_sessions", "period_funnel", "device_funnel", "worst_funnel_step",
+    "checkout_rate_by_device", "daily_device_funnel", "funnel_by_channel", "mobile_cart_by_os_browser",
     "medium_shift_ranking", "anomaly_onset", "step_outages", "attribution_shift",
-    "attribution_shift_by_segment", "revenue_impact", "weekly_shift_alerts",
-    "step_rate_alerts", "step_rate_zscores", "validate_events", "tracking_gap_report",
-    "export_file_manifest",
+    "attribution_shift_by_segment", "revenue_impact", "revenue_loss_drivers", "weekly_shift_alerts",
+    "step_rate_alerts", "step_rate_zscores", "session_forecast_alerts", "anomaly_diagnosis",
+    "campaign_tagging_audit", "tracking_gap_report", "channel_attribution_markov", "change_point_segments",
+    "day_regime_clusters",
+)
+# ... and those that read whole events or export lines.
+WHOLE_REPORTS = (
+    "item_performance", "validate_events", "purchase_consistency_check", "bag_key_profile",
+    "strict_param_conflicts", "export_file_manifest", "late_event_report", "schema_drift_check",
 )
 
 
-def refresh_reports(spark: SparkSession, data_dir: str,
-                    names: tuple[str, ...] = REFRESHED_REPORTS) -> DataFrame:
+def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every report and alert table and write each to its own folder.
 
-    Each report is a separate Spark job over the stored tables (each scan reads
-    only the columns its report needs); results are written, never collected.
+    The columns that most reports share are stored once and read from there. Each report is
+    then published as ``report_<name>``, in place of that of the run before.
     Returns one row per report: its name, folder and row count.
     """
-    root = new_output_dir(spark, "reports")
+    shared = new_output_dir(spark, "report_columns")
+    reports.report_columns(_events(spark, data_dir)).write.parquet(table_path(shared, "ga_events"))
     done = []
-    for name in names:
-        path = f"{root}/{name}"
-        globals()[name](spark, data_dir).write.mode("overwrite").parquet(path)
-        done.append((name, path, spark.read.parquet(path).count()))
+    for names, source in ((SHARED_REPORTS, shared), (WHOLE_REPORTS, data_dir)):
+        for name in names:
+            path = new_output_dir(spark, f"reports/{name}")
+            globals()[name](spark, source).write.parquet(path)
+            layout.publish(spark, f"report_{name}", path)
+            done.append((name, path, spark.read.parquet(path).count()))
     return spark.createDataFrame(done, "report string, path string, row_count long")

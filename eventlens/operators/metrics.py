@@ -7,7 +7,7 @@ shuffle and never lands whole on one reducer.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,19 +15,6 @@ from pyspark.sql import functions as F
 from eventlens.functions.columns import _col, rounded_pct
 
 
-def distinct_counts(df: DataFrame, keys: Sequence[str | Column],
-                    counts: Mapping[str, str | Column],
-                    extra: Iterable[Column] = ()) -> DataFrame:
-    """Exact distinct non-NULL counts per group, plus any extra aggregates."""
-    aggs = [F.count_distinct(_col(c)).alias(name) for name, c in counts.items()]
-    return df.groupBy(*keys).agg(*aggs, *extra)
-
-
-def revenue_sum(c: str | Column = "revenue") -> Column:
-    """Sum over every row of the group, repeats included; NULL when all are NULL."""
-    return F.sum(_col(c))
-
-
 def rolling_average(df: DataFrame, cols: Mapping[str, str], order: Sequence[str | Column],
                     preceding: int = 7, partition: Sequence[str] = ()) -> DataFrame:
     """Mean of each row and the ``preceding`` rows before it (rows, not days).
@@ -49,9 +36,3 @@ def share_of_total(df: DataFrame, value: str, within: Sequence[str], alias: str)
 def step_event_counts(name: str | Column, steps: Sequence[str]) -> list[Column]:
     """Event (not session) counts per step: ``count_if(name == step)``."""
     return [F.count_if(_col(name) == F.lit(s)).alias(s) for s in steps]
-
-
-def sort_report(df: DataFrame, keys: Sequence[tuple[str, bool]]) -> DataFrame:
-    """Sort on several keys in mixed directions: ``[(column, ascending), ...]``."""
-    return df.orderBy(*[F.col(k).asc_nulls_first() if asc else F.col(k).desc_nulls_last()
-                        for k, asc in keys])

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.columns import ANOMALY, BASELINE, rounded_pct, source_medium
+from eventlens.functions.columns import ANOMALY, BASELINE, rounded_pct, session_id, source_medium
 from eventlens.operators.funnel import reached, session_step_flags
 from eventlens.plans.common import (
     DEFAULT_SPLIT, PeriodSplit, device_col, medium_col, revenue_col, with_session,
@@ -254,7 +254,33 @@ def step_rate_zscores(events: DataFrame, split: PeriodSplit = DEFAULT_SPLIT,
                     z.alias("z"))
 
 
-FINDINGS_COLUMNS = ("finding", "subject", "start_date", "end_date", "value", "detail")
+def revenue_loss_drivers(events: DataFrame, split: PeriodSplit = DEFAULT_SPLIT) -> DataFrame:
+    """Lost revenue per device and medium, split into its two causes.
+
+    ``rate_loss`` is what the segment's anomaly sessions would have earned at its baseline
+    revenue per session, less what they did earn. ``mix_loss`` values the sessions that the
+    segment lost against its baseline share of all sessions. Both are negative for a gain
+    and null if there was no baseline session at all; over all segments they add up to the
+    whole loss.
+    """
+    base = with_session(events, device_col().alias("device_category"), medium_col().alias("medium"),
+                        revenue_col().alias("revenue"), split=split, date_text=False)
+    pre = F.col("period") == BASELINE
+    per_session = (base.where(F.col("session_key").isNotNull())
+                   .groupBy("device_category", "medium", "session_key")
+                   .agg(F.max(pre).alias("pre"), F.max(~pre).alias("post"),
+                        F.sum(F.when(pre, F.col("revenue"))).alias("pre_revenue"),
+                        F.sum(F.when(~pre, F.col("revenue"))).alias("anomaly_revenue")))
+    segments = per_session.groupBy("device_category", "medium").agg(
+        F.count_if("pre").alias("pre_sessions"), F.count_if("post").alias("anomaly_sessions"),
+        *(F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("pre_revenue", "anomaly_revenue")))
+    pre_total, anomaly_total = (segments.agg(F.sum(c)).scalar() for c in ("pre_sessions", "anomaly_sessions"))
+    per_pre_session = F.coalesce(F.try_divide("pre_revenue", "pre_sessions"), F.lit(0.0))
+    known = pre_total > 0
+    return segments.select(
+        "*", F.when(known, per_pre_session * F.col("anomaly_sessions") - F.col("anomaly_revenue")).alias("rate_loss"),
+        F.when(known, per_pre_session * (F.try_divide(anomaly_total * F.col("pre_sessions"), pre_total)
+                                         - F.col("anomaly_sessions"))).alias("mix_loss"))
 
 
 def anomaly_diagnosis(events: DataFrame, split: PeriodSplit = DEFAULT_SPLIT,
@@ -317,10 +343,8 @@ def diagnosis_projection(events: DataFrame) -> DataFrame:
     """
     return events.select(
         "event_date", "event_name", "user_pseudo_id",
-        F.transform("event_params", lambda p: F.struct(
-            p["key"].alias("key"),
-            F.struct(p["value"]["int_value"].alias("int_value")).alias("value"))
-        ).alias("event_params"),
+        F.array(F.struct(F.lit("ga_session_id").alias("key"),
+                         F.struct(session_id().alias("int_value")).alias("value"))).alias("event_params"),
         F.struct(F.col("device.category").alias("category"),
                  F.col("device.operating_system").alias("operating_system")).alias("device"),
         F.struct(F.col("traffic_source.medium").alias("medium"),

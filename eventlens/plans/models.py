@@ -4,7 +4,8 @@ The heavy work (sessions, paths, daily series, transitions) is grouped by Spark.
 What reaches a model is already bounded by the calendar or by the number of
 channels, never by the number of events:
 
-* the Markov attribution solves an absorbing chain whose states are channels;
+* the Markov attribution solves an absorbing chain whose states are channels, with the
+  channels to remove dealt over tasks;
 * change points and forecasts work per series on one value per day
   (``applyInPandas`` per channel, or built-in aggregates);
 * day regimes cluster one feature vector per day with Spark ML k-means.
@@ -21,12 +22,10 @@ from pyspark.sql import functions as F
 
 from eventlens.plans.common import DEFAULT_SPLIT, PeriodSplit, device_col, with_session
 from eventlens.plans.diagnose import daily_spine
+from eventlens.sources.tables import stored
 
 START, CONVERSION, NULL = "(start)", "(conversion)", "(null)"
 
-# Largest number of channels the attribution chain is solved for on the driver.
-MAX_CHANNELS = 5000
-
 
 def channel_col() -> Column:
     """Source-medium with case and surrounding blanks removed; ``(unknown)`` when absent."""
@@ -56,34 +55,81 @@ def transition_counts(sessions: DataFrame) -> DataFrame:
     A journey starts at ``(start)``, visits the entry channel of each session in
     time order and ends at ``(conversion)`` right after a purchasing session
     (the next session starts a new journey) or at ``(null)``.
+
+    Neighbours are found within each client's UTC day; a second window over one row per
+    client and day links the days. A client with very many sessions is thus spread over days.
+    """
+    s = sessions.withColumn("day", F.call_function("div", F.col("start_ts"), F.lit(86_400_000_000)))
+    order = F.struct("start_ts", "session_key")
+    by_client = Window.partitionBy("user_pseudo_id").orderBy("day")
+    days = s.groupBy("user_pseudo_id", "day").agg(
+        F.min_by("channel", order).alias("first_channel"), F.max_by("converted", order).alias("last_converted"))
+    days = days.select("user_pseudo_id", "day", F.lag("last_converted").over(by_client).alias("day_before_converted"),
+                       F.lead("first_channel").over(by_client).alias("next_day_channel"))
+    within = Window.partitionBy("user_pseudo_id", "day").orderBy("start_ts", "session_key")
+    s = (s.withColumn("prev_converted", F.lag("converted").over(within))
+         .withColumn("next_channel", F.lead("channel").over(within))
+         .join(days, ["user_pseudo_id", "day"]))
+    new_journey = F.coalesce("prev_converted", "day_before_converted", F.lit(True))
+    after = F.when(F.col("converted"), F.lit(CONVERSION)).otherwise(
+        F.coalesce("next_channel", "next_day_channel", F.lit(NULL)))
+    steps = F.array(F.when(new_journey, F.struct(F.lit(START).alias("src"), F.col("channel").alias("dst"))),
+                    F.struct(F.col("channel").alias("src"), after.alias("dst")))
+    return (s.select(F.explode(steps).alias("step")).where("step IS NOT NULL")
+            .groupBy("step.src", "step.dst").agg(F.count(F.lit(1)).alias("n")))
+
+
+def conversion_without(steps: pd.DataFrame, removed: list[str], tolerance: float = 1e-12) -> np.ndarray:
+    """Probability that a journey converts if a channel of ``removed`` leads nowhere, for each.
+
+    ``steps`` has src, dst and n for every step ever taken. The probabilities are iterated
+    over the steps alone (no matrix of all channels), for some removed channels at a time.
     """
-    w = Window.partitionBy("user_pseudo_id").orderBy("start_ts", "session_key")
-    prev_conv = F.lag("converted").over(w)
-    s = sessions.select("*", prev_conv.alias("prev_converted"),
-                        F.lead("channel").over(w).alias("next_channel"))
-    new_journey = F.col("prev_converted").isNull() | F.col("prev_converted")
-    starts = s.where(new_journey).select(F.lit(START).alias("src"), F.col("channel").alias("dst"))
-    nxt = F.when(F.col("converted"), F.lit(CONVERSION)).when(
-        F.col("next_channel").isNull(), F.lit(NULL)).otherwise(F.col("next_channel"))
-    steps = s.select(F.col("channel").alias("src"), nxt.alias("dst"))
-    return (starts.unionByName(steps)
-            .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n")))
-
-
-def _conversion_probability(p: np.ndarray, states: list[str], removed: str | None) -> float:
-    """Probability of reaching ``(conversion)`` from ``(start)``; ``removed`` leads to ``(null)``."""
-    idx = {s: i for i, s in enumerate(states)}
-    q = p.copy()
-    if removed is not None:
-        r = idx[removed]
-        moved = q[:, r].copy()
-        q[:, r] = 0.0
-        q[:, idx[NULL]] += moved
-    transient = [i for s, i in idx.items() if s not in (CONVERSION, NULL)]
-    a = np.eye(len(transient)) - q[np.ix_(transient, transient)]
-    b = q[np.ix_(transient, [idx[CONVERSION]])]
-    x = np.linalg.solve(a, b)
-    return float(x[transient.index(idx[START]), 0])
+    between = steps[steps["dst"].ne(NULL)].sort_values("src", kind="stable")
+    names = pd.Index(pd.unique(pd.concat([steps["src"], steps["dst"]])))
+    src, dst = names.get_indexer(between["src"]), names.get_indexer(between["dst"])
+    total = steps.groupby("src")["n"].sum().reindex(names, fill_value=1).to_numpy(float)
+    weight = between["n"].to_numpy(float) / total[src]
+    stays = np.zeros(len(names))  # a step to the same channel is solved for, which spares many rounds
+    stays[src[src == dst]] = weight[src == dst]
+    src, dst, weight = (x[src != dst] for x in (src, dst, weight))
+    weight = (weight / (1 - stays[src]))[:, None]
+    firsts = np.flatnonzero(np.r_[True, src[1:] != src[:-1]]) if len(src) else np.zeros(0, int)
+    done = names.get_indexer([CONVERSION])[0]
+    out = np.zeros(len(removed))
+    for i in range(0, len(removed), 64) if done >= 0 else ():
+        gone = names.get_indexer(removed[i:i + 64])
+        x = np.zeros((len(names), len(gone)))
+        x[done] = 1
+        change = 1.0
+        while change > tolerance:
+            new = np.add.reduceat(weight * x[dst], firsts)
+            before = x[src[firsts]]
+            x[src[firsts]] = new
+            x[gone, np.arange(len(gone))] = 0
+            change = np.abs(x[src[firsts]] - before).max()
+        out[i:i + 64] = x[names.get_indexer([START])[0]]
+    return out
+
+
+def removal_effects(steps: DataFrame) -> DataFrame:
+    """(channel, removal_effect): by how much of itself the share of converting journeys
+    drops if the channel leads nowhere.
+
+    The channels are dealt over tasks. Each task reads all distinct steps, one row per two
+    channels that ever followed each other, and removes its own channels in turn.
+    """
+    tasks = int(steps.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def solve(key: tuple[int], found: pd.DataFrame) -> pd.DataFrame:
+        channels = np.sort(found.loc[found["src"].ne(START), "src"].unique())[key[0]::tasks].tolist()
+        converting = found.loc[found["dst"].eq(CONVERSION), "n"].sum() / found.loc[found["src"].eq(START), "n"].sum()
+        left = conversion_without(found, channels)
+        effect = 1 - left / converting if converting else np.zeros(len(channels))
+        return pd.DataFrame({"channel": channels, "removal_effect": effect})
+
+    dealt = steps.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    return dealt.groupBy("task").applyInPandas(solve, "channel string, removal_effect double")
 
 
 def channel_attribution_markov(events: DataFrame) -> DataFrame:
@@ -93,35 +139,14 @@ def channel_attribution_markov(events: DataFrame) -> DataFrame:
     probability when the channel is removed), attributed_conversions (all
     conversions split in proportion to the removal effects).
     """
-    spark = events.sparkSession
-    sessions = session_table(events)
-    counts = transition_counts(sessions)
-    n_channels = sessions.select("channel").distinct().count()
-    if n_channels > MAX_CHANNELS:
-        raise ValueError(f"{n_channels} channels exceed the attribution limit {MAX_CHANNELS}")
-    rows = counts.collect()
-    per_channel = {r["channel"]: (r["sessions"], r["conversions"]) for r in
-                   sessions.groupBy("channel").agg(
-                       F.count(F.lit(1)).alias("sessions"),
-                       F.count_if("converted").alias("conversions")).collect()}
-    states = sorted({r["src"] for r in rows} | {r["dst"] for r in rows} | {START, CONVERSION, NULL})
-    idx = {s: i for i, s in enumerate(states)}
-    m = np.zeros((len(states), len(states)))
-    for r in rows:
-        if r["src"] not in (CONVERSION, NULL):
-            m[idx[r["src"]], idx[r["dst"]]] += r["n"]
-    tot = m.sum(axis=1, keepdims=True)
-    p = np.divide(m, tot, out=np.zeros_like(m), where=tot > 0)
-    base = _conversion_probability(p, states, None)
-    channels = [s for s in states if s not in (START, CONVERSION, NULL)]
-    effects = {c: (1.0 - _conversion_probability(p, states, c) / base) if base > 0 else 0.0
-               for c in channels}
-    total_conv = sum(v[1] for v in per_channel.values())
-    norm = sum(effects.values())
-    out = [(c, int(per_channel.get(c, (0, 0))[0]), float(effects[c]),
-            float(total_conv * effects[c] / norm) if norm > 0 else 0.0) for c in channels]
-    return spark.createDataFrame(out, "channel string, sessions long, removal_effect double, "
-                                      "attributed_conversions double")
+    sessions = stored(session_table(events), "attribution_sessions")
+    per_channel = sessions.groupBy("channel").agg(F.count(F.lit(1)).alias("sessions"),
+                                                  F.count_if("converted").alias("conversions"))
+    effects = stored(removal_effects(transition_counts(sessions)).join(per_channel, "channel"), "removal_effects")
+    total, conversions = effects.agg(F.sum("removal_effect"), F.sum("conversions")).first()
+    share = F.col("removal_effect") / F.lit(total) if total else F.lit(0.0)
+    return effects.select("channel", "sessions", "removal_effect",
+                          (share * F.lit(conversions or 0)).alias("attributed_conversions"))
 
 
 def daily_channel_sessions(events: DataFrame, split: PeriodSplit = DEFAULT_SPLIT) -> DataFrame:

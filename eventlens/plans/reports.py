@@ -333,3 +333,20 @@ def new_vs_returning_sessions(events: DataFrame) -> DataFrame:
     return (per.select("event_date", "device_category", kind.alias("kind"))
             .groupBy("event_date", "device_category", "kind")
             .agg(F.count(F.lit(1)).alias("sessions")))
+
+
+def report_columns(events: DataFrame) -> DataFrame:
+    """What the reports read of the events, in the stored nested shape.
+
+    Stored once, it spares each report a pass over the wide table and the search of the
+    parameter bags, of which three entries remain.
+    """
+    params = F.array(*(F.struct(F.lit(key).alias("key"), F.struct(
+        *(bag_value("event_params", key, slot).alias(slot) for slot in ("string_value", "int_value"))).alias("value"))
+        for key in ("ga_session_id", "ga_session_number", "page_location")))
+    return events.select(
+        "event_date", "event_timestamp", "event_name", "user_id", "user_pseudo_id", params.alias("event_params"),
+        F.struct("device.category", "device.operating_system", "device.operating_system_version",
+                 F.struct("device.web_info.browser").alias("web_info")).alias("device"),
+        F.struct("geo.country").alias("geo"), "traffic_source",
+        F.struct("ecommerce.purchase_revenue", "ecommerce.transaction_id").alias("ecommerce"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -52,6 +53,13 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/eventlens/{job}/{uuid.uuid4().hex}"
 
 
+def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder in which a streaming ``job`` over ``data_dir`` keeps its tables and its progress;
+    the same at every run, so the next run goes on where the last one stopped."""
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{work_root(spark)}/eventlens/{job}/{source}"
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written to the working root and read back, so that later steps and retries
     read the stored rows and never repeat the work above them."""

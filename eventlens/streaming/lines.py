@@ -12,7 +12,8 @@ a restarted query resumes where it stopped and never counts a line twice:
 * counters are streaming aggregations in update mode. Each micro-batch writes
   the groups it changed, tagged with the batch id (a change feed for alerting);
   the current counters are read straight from the query's state store, one row
-  per group, so reading them never scans the change history.
+  per group, so reading them never scans the change history;
+* session windows that no event can join any more are written out and leave the state.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from eventlens.functions.columns import FUNNEL_STEPS, micros_to_timestamp, session_id, session_key
 from eventlens.schema import EXPORT_LINE_SCHEMA
@@ -33,13 +35,14 @@ IDENTITY = ("user_pseudo_id", "event_timestamp", "event_name", "event_bundle_seq
 DEDUPE_LOOKBACK = _dt.timedelta(days=3)
 
 
-def read_line_stream(spark: SparkSession, path: str, files_per_trigger: int = 1,
+def read_line_stream(spark: SparkSession, path: str, batch_bytes: int = 16 << 30,
                      base_path: str | None = None) -> DataFrame:
     """Export lines stored as Parquet under ``path`` (a folder or a glob), as a stream.
 
+    Each micro-batch takes waiting files of about ``batch_bytes``, oldest first.
     ``base_path`` is needed when ``path`` is a glob naming files directly.
     """
-    r = spark.readStream.schema(EXPORT_LINE_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+    r = spark.readStream.schema(EXPORT_LINE_SCHEMA).option("maxBytesPerTrigger", batch_bytes)
     if base_path:
         r = r.option("basePath", base_path)
     return r.parquet(path)
@@ -116,42 +119,29 @@ def dedupe_lines(stream: DataFrame, out: str, checkpoint: str,
     return spark.read.parquet(out)
 
 
-def _update_counts(agg: DataFrame, out: str, checkpoint: str) -> None:
-    """Run a streaming aggregation in update mode, writing changed groups per batch."""
+def _update_counts(agg: DataFrame, out: str, checkpoint: str, mode: str = "update") -> None:
+    """Run a streaming aggregation, writing the groups that each batch changed (or, in append mode, finished)."""
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out))
-    _run(agg.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    _run(agg.writeStream.outputMode(mode).foreachBatch(write), checkpoint)
 
 
-def current_groups(spark: SparkSession, out: str, keys) -> DataFrame:
-    """The latest row of each group in a change feed written by :func:`_update_counts`.
+def current_groups(agg: DataFrame, checkpoint: str) -> DataFrame:
+    """Current groups of the streaming aggregation ``agg``, from its state store.
 
-    Per group the row with the largest batch id wins; the reduction is a
-    ``max_by`` aggregate with a partial step per task.
-    """
-    t = spark.read.parquet(out)
-    vals = [c for c in t.columns if c not in (*keys, "batch_id")]
-    latest = t.groupBy(*[F.col(k) for k in keys]).agg(
-        F.max_by(F.struct(*vals), "batch_id").alias("_v"))
-    return latest.select(*keys, "_v.*")
-
-
-def current_counts(agg: DataFrame, checkpoint: str, value: str = "count") -> DataFrame:
-    """Current counters of the streaming count aggregation ``agg``, from its state store.
-
-    One row per group as of the last committed micro-batch: the grouping keys
-    followed by the count, named ``value``. A query that has seen no data yet
-    has no state and gives no rows.
+    One row per group as of the last committed micro-batch, in the layout of ``agg``, whose
+    grouping keys come first and whose other columns are counts, minima or maxima (their
+    state is their value). A query that has seen no data yet has no state and gives no rows.
     """
     spark = agg.sparkSession
-    keys = [c for c in agg.columns if c != "count"]
     if not _exists(spark, f"{checkpoint}/state"):
-        empty = spark.createDataFrame([], agg.schema)
-        return empty.select(*keys, F.col("count").alias(value))
+        return spark.createDataFrame([], agg.schema)
     state = spark.read.format("statestore").load(checkpoint)
-    return state.select(*[F.col(f"key.{k}").alias(k) for k in keys],
-                        F.col("value.count").alias(value))
+    held = len(state.schema["value"].dataType.fields)  # session windows hold their keys as well
+    values = StructType([StructField(f.name, f.dataType) for f in agg.schema.fields[-held:]])
+    return state.select(*(F.col(f"key.{k}").alias(k) for k in agg.columns[:-held]),
+                        F.col("value").cast(values).alias("_v")).select(*agg.columns[:-held], "_v.*")
 
 
 def session_funnel(stream: DataFrame, work: str) -> DataFrame:
@@ -180,9 +170,8 @@ def session_funnel(stream: DataFrame, work: str) -> DataFrame:
         F.max("ga_session_id").alias("ga_session_id"),
         *[F.max(F.col("event_name") == F.lit(s)).alias(f"reached_{s}") for s in steps],
         F.count(F.lit(1)).alias("events"), F.max("ts").alias("last_event"))
-    out = f"{work}/sessions"
-    _update_counts(agg, out, f"{work}/checkpoint/sessions")
-    cur = current_groups(spark, out, ["session_key"])
+    _update_counts(agg, f"{work}/sessions", f"{work}/checkpoint/sessions")
+    cur = current_groups(agg, f"{work}/checkpoint/sessions")
     return cur.select("session_key", "user_pseudo_id", "ga_session_id",
                       *[F.coalesce(F.col(f"reached_{s}"), F.lit(False)).alias(f"reached_{s}")
                         for s in steps], "events", "last_event")
@@ -199,9 +188,9 @@ def live_daily_counts(stream: DataFrame, work: str) -> DataFrame:
     ev = F.col("event")
     base = good.select(F.col("event_dt").alias("event_date"),
                        session_key(ev["user_pseudo_id"], ev["event_params"]).alias("session_key"))
-    agg = base.groupBy("event_date", "session_key").count()
+    agg = base.groupBy("event_date", "session_key").agg(F.count(F.lit(1)).alias("events"))
     _update_counts(agg, f"{work}/date_sessions", f"{work}/checkpoint/date_sessions")
-    cur = current_counts(agg, f"{work}/checkpoint/date_sessions", "events")
+    cur = current_groups(agg, f"{work}/checkpoint/date_sessions")
     return cur.groupBy("event_date").agg(F.sum("events").cast("long").alias("events"),
                                          F.count("session_key").alias("sessions"))
 
@@ -216,9 +205,43 @@ def hourly_step_counts(stream: DataFrame, work: str, steps=FUNNEL_STEPS) -> Data
         ev["device"]["category"].alias("device_category"),
         ev["event_name"].alias("event_name"),
     ).where(F.col("hour").isNotNull() & F.col("event_name").isin(*steps))
-    agg = base.groupBy("hour", "device_category", "event_name").count()
+    agg = base.groupBy("hour", "device_category", "event_name").agg(F.count(F.lit(1)).alias("events"))
     _update_counts(agg, f"{work}/hourly", f"{work}/checkpoint/hourly")
-    return current_counts(agg, f"{work}/checkpoint/hourly", "events")
+    return current_groups(agg, f"{work}/checkpoint/hourly")
+
+
+#: A longer pause between two events of a session starts a new window.
+SESSION_PAUSE = "30 minutes"
+#: How much older than the newest event an event may be and still count; the state of
+#: windows that ended before that is dropped.
+SESSION_LATENESS = "8 days 1 minute"
+
+
+def session_window_funnel(stream: DataFrame, work: str) -> DataFrame:
+    """Funnel steps reached per window of a session, windows still open included.
+
+    Finished windows are written once, when no event can join them any more, and leave the
+    state; open ones are read from the state store. Repeated lines and the order of arrival
+    change nothing.
+    """
+    spark = stream.sparkSession
+    ev = F.col("event")
+    events = good_line_events(stream).select(
+        ev["user_pseudo_id"].alias("user_pseudo_id"), session_id(ev["event_params"]).alias("ga_session_id"),
+        micros_to_timestamp(ev["event_timestamp"]).alias("ts"),
+        *(F.coalesce(ev["event_name"] == s, F.lit(False)).alias(f"reached_{s}") for s in FUNNEL_STEPS[1:]))
+    reached = [f"reached_{s}" for s in FUNNEL_STEPS[1:]]
+    windows = (events.where("user_pseudo_id IS NOT NULL AND ga_session_id IS NOT NULL AND ts IS NOT NULL")
+               .withWatermark("ts", SESSION_LATENESS)
+               .groupBy("user_pseudo_id", "ga_session_id", F.session_window("ts", SESSION_PAUSE))
+               .agg(F.min("ts").alias("first_event"), F.max("ts").alias("last_event"),
+                    *(F.max(c).alias(c) for c in reached)))
+    out, checkpoint = f"{work}/finished", f"{work}/checkpoint"
+    _update_counts(windows, out, checkpoint, mode="append")
+    both = current_groups(windows, checkpoint)
+    if _exists(spark, out):
+        both = both.unionByName(spark.read.schema(windows.schema).parquet(out).drop("batch_id"))
+    return both.drop("session_window")
 
 
 def export_lines_path(data_dir: str) -> str:

@@ -163,3 +163,39 @@ def test_incremental_ingest_appends_each_file_once(spark, small_dir, good, tmp_p
     dates = collections.Counter(d for _, _, d in good)
     got = {r.event_date: r["count"] for r in table.groupBy("event_date").count().collect()}
     assert got == dict(dates)
+
+
+def test_session_windows_match_plain_python_over_two_deliveries(spark, small_dir, good, tmp_path):
+    sessions = collections.defaultdict(set)
+    for _, obj, _ in good:
+        s, sid = _session(obj), None
+        for p in obj.get("event_params") or []:
+            if p.get("key") == "ga_session_id":
+                sid = (p.get("value") or {}).get("int_value")
+                break
+        if s is not None and str(obj.get("event_timestamp") or "").isdigit():
+            sessions[obj["user_pseudo_id"], sid].add((int(obj["event_timestamp"]), obj.get("event_name")))
+    want = set()
+    for key, events in sessions.items():
+        window = []
+        for e in [*sorted(events, key=lambda e: (e[0], str(e[1]))), None]:
+            if window and (e is None or e[0] - window[-1][0] > 1_800_000_000):
+                want.add((*key, window[0][0], window[-1][0], *(any(n == s for _, n in window) for s in (
+                    "view_item", "add_to_cart", "begin_checkout", "purchase"))))
+                window = []
+            window.append(e)
+
+    lines = read_export_lines(spark, small_dir)
+    cut = lines.agg(F.percentile_approx("delivered_at", 0.5)).first()[0]
+    land, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    for part in (F.col("delivered_at") <= cut, F.col("delivered_at") > cut):
+        lines.where(part).write.mode("append").parquet(land)
+        found = stream_lines.session_window_funnel(stream_lines.read_line_stream(spark, land), work)
+    got = [tuple(r) for r in found.withColumns({c: F.unix_micros(c) for c in ("first_event", "last_event")}).collect()]
+    assert len(got) == len(set(got)) and set(got) == want
+    assert spark.read.format("statestore").load(f"{work}/checkpoint").count() < len(want)
+
+
+def test_a_job_run_again_counts_nothing_twice(spark, small_dir):
+    first, again = (sorted(map(str, jobs.live_daily_counts(spark, small_dir).collect())) for _ in range(2))
+    assert first == again
