@@ -8,6 +8,9 @@ shared working folder (``spark.checkpoint.dir``) and return what they wrote.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlens.plans import approx, diagnose, funnels, loads, merge, models, quality, reports
@@ -389,6 +392,7 @@ WHOLE_REPORTS = (
     "item_performance", "validate_events", "purchase_consistency_check", "bag_key_profile",
     "strict_param_conflicts", "export_file_manifest", "late_event_report", "schema_drift_check",
 )
+REPORTS_AT_ONCE = 6
 
 
 def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -400,11 +404,13 @@ def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     shared = new_output_dir(spark, "report_columns")
     reports.report_columns(_events(spark, data_dir)).write.parquet(table_path(shared, "ga_events"))
-    done = []
-    for names, source in ((SHARED_REPORTS, shared), (WHOLE_REPORTS, data_dir)):
-        for name in names:
-            path = new_output_dir(spark, f"reports/{name}")
-            globals()[name](spark, source).write.parquet(path)
-            layout.publish(spark, f"report_{name}", path)
-            done.append((name, path, spark.read.parquet(path).count()))
+
+    def rebuild(name: str) -> tuple[str, str, int]:
+        path = new_output_dir(spark, f"reports/{name}")
+        globals()[name](spark, shared if name in SHARED_REPORTS else data_dir).write.parquet(path)
+        layout.publish(spark, f"report_{name}", path)
+        return name, path, spark.read.parquet(path).count()
+
+    with ThreadPoolExecutor(REPORTS_AT_ONCE) as pool:  # small reports share the cluster
+        done = list(pool.map(inheritable_thread_target(spark)(rebuild), SHARED_REPORTS + WHOLE_REPORTS))
     return spark.createDataFrame(done, "report string, path string, row_count long")

@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from eventlens.schema import EXPORT_LINE_SCHEMA
 
 
+#: To be raised when a streaming job's query changes so that it cannot read its earlier state.
+STATE_VERSION = 1
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of the stored table ``name`` under ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -55,9 +59,10 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
 
 def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     """The folder in which a streaming ``job`` over ``data_dir`` keeps its tables and its progress;
-    the same at every run, so the next run goes on where the last one stopped."""
+    the same at every run, so the next run goes on where the last one stopped. A new
+    STATE_VERSION makes all jobs start afresh."""
     source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    return f"{work_root(spark)}/eventlens/{job}/{source}"
+    return f"{work_root(spark)}/eventlens/{job}/v{STATE_VERSION}-{source}"
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
