@@ -19,6 +19,7 @@ separate documents; a null text counts as empty.
 from __future__ import annotations
 
 import struct
+import unicodedata
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -102,6 +103,12 @@ class EliasFano:
         return out + self.base
 
 
+def _ends_in_letter(word: str) -> bool:
+    """Whether the normalised word ends in a letter or digit. Some letters become a letter and a
+    mark, and marks belong with the punctuation after them."""
+    return unicodedata.normalize("NFC", word[-1:].lower())[-1:].isalnum()
+
+
 class WordIds:
     """Ids of whole texts. Tokens never cross a space or line break, so each distinct word
     goes to the tokenizer once and its ids are remembered."""
@@ -119,7 +126,7 @@ class WordIds:
         parts = []
         for word in words:
             core = word.rstrip(".,")
-            if core == word or not core[-1:].isalnum():
+            if core == word or not _ends_in_letter(core):
                 core = word
             tail = word[len(core):]
             parts.append((core.lower() if core.isascii() else core, tail))

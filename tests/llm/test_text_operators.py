@@ -111,6 +111,14 @@ def test_token_shards_read_back(spark):
     assert token_shards.document_table(token_shards.write_shards(docs.limit(0), empty, tokenizer, 1), empty).count() == 0
 
 
+def test_words_keep_their_ids_when_letters_end_in_marks():
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as f:
+        coder = token_shards.WordIds(f.read())
+    texts = ["\u0130. x\u0130,\n", "\u0958., \u0958", "e\u0301. E\u0301,", "12. don't., ...", "\u00b2. \u4e2d."]
+    for text, ids in zip(texts, coder.encode(texts)):
+        assert np.frombuffer(ids, coder.type).tolist() == coder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_network_learns_marks_and_repeats():
     texts = [sentence(i) for i in range(150)] + [sentence(i).replace(" ", "$$ ") for i in range(150, 220)]
     texts += [" ".join([sentence(i, 1)] * 40) for i in range(220, 290)]
