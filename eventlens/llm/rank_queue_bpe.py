@@ -32,7 +32,7 @@ WHITE = r"\t-\r \x85\xa0  -     　"
 #: White space and the run of other characters after it. Every pre-token lies in one match.
 CHUNK = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 #: Chunks that a Python worker remembers; beyond this, new ones are forgotten after their batch.
-MAX_REMEMBERED = 500_000
+MAX_REMEMBERED = 100_000
 MAX_REMEMBERED_CHARS = 48
 
 
