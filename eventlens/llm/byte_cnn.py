@@ -29,7 +29,9 @@ STEPS, BATCH, RATE = 600, 32, 0.02
 
 
 def _symbols(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """Symbols of all texts, each padded to whole chunks, and the first chunk of each text."""
+    """Symbols of all texts and their chunks: text i has chunks spans[2 * i]:spans[2 * i + 1].
+
+    After each text there is room for its last chunk, so that no chunk reaches into the next text."""
     starts, ends, hashes, bounds = block.words(lower=True)
     again = np.zeros(len(hashes), bool)
     again[1:] = hashes[1:] == hashes[:-1]
@@ -40,10 +42,11 @@ def _symbols(block: Block) -> tuple[np.ndarray, np.ndarray]:
     symbols = block.data + (np.cumsum(change[:-1], dtype=np.int8).astype(np.int16) << 8)
     sizes = np.diff(block.offsets)
     chunks = np.maximum(1, -(-sizes // STEP))
-    first = np.concatenate([[0], np.cumsum(chunks)])
-    out = np.zeros(int(first[-1]) * STEP + WIDTH, np.int16)
-    out[np.arange(len(symbols)) + np.repeat(first[:-1] * STEP - block.offsets[:-1], sizes)] = symbols
-    return out, first
+    taken = chunks + -(-(WIDTH - STEP) // STEP)
+    first = np.cumsum(taken) - taken
+    out = np.zeros(int(taken.sum()) * STEP, np.int16)
+    out[np.arange(len(symbols)) + np.repeat(first * STEP - block.offsets[:-1], sizes)] = symbols
+    return out, np.stack([first, first + chunks], 1).ravel()
 
 
 @dataclass
@@ -60,8 +63,8 @@ class Network:
         return out
 
     def score(self, block: Block) -> np.ndarray:
-        symbols, first = _symbols(block)
-        strongest = np.maximum.reduceat(self.answers(symbols, int(first[-1])), first[:-1])
+        symbols, spans = _symbols(block)
+        strongest = np.maximum.reduceat(self.answers(symbols, int(spans[-1])), spans[:-1])[::2]
         return 1 / (1 + np.exp(-(np.tanh(strongest) @ self.weights + self.bias)))
 
 
@@ -86,10 +89,10 @@ def fit(texts: list[str | None], good: np.ndarray, seed: int = 7) -> Network:
             grads = [np.zeros_like(v) for v in values]
             at = 0
             for block in blocks(pa.array([texts[i] for i in some], pa.string())):
-                symbols, first = _symbols(block)
-                answers = net.answers(symbols, int(first[-1]))
-                for i in range(len(first) - 1):
-                    own = answers[first[i]:first[i + 1]]
+                symbols, spans = _symbols(block)
+                answers = net.answers(symbols, int(spans[-1]))
+                for first, end in spans.reshape(-1, 2):
+                    own = answers[first:end]
                     best = own.argmax(0)
                     squashed = np.tanh(own[best, np.arange(FILTERS)])
                     p = 1 / (1 + np.exp(-(squashed @ net.weights + values[2][0])))
@@ -98,7 +101,7 @@ def fit(texts: list[str | None], good: np.ndarray, seed: int = 7) -> Network:
                     grads[1] += off * squashed
                     grads[2] += off
                     back = off * net.weights * (1 - squashed ** 2)
-                    places = (first[i] + best) * STEP
+                    places = (first + best) * STEP
                     for place in range(WIDTH):
                         grads[0][place, symbols[places + place], np.arange(FILTERS)] += back
             step += 1

@@ -130,6 +130,17 @@ def test_network_learns_marks_and_repeats():
     assert len(scores) == len(texts) + len(ODD) and ((scores >= 0) & (scores <= 1)).all()
 
 
+def test_scores_do_not_depend_on_other_texts():
+    texts = [*ODD, *(sentence(i, 1 + i % 4) for i in range(30)), sentence(40)]
+    net = byte_cnn.fit([sentence(i) for i in range(20)] + [sentence(i).replace(" ", "$$ ") for i in range(20)],
+                       np.repeat([1, 0], 20))
+    alone = [float(net.score(b)[0]) for t in texts for b in byte_cnn.blocks(pa.array([t], pa.string()))]
+    for after in ["", "$$$$ $$$$ $$$$", "aei ost rnn aei"]:
+        together = pa.array([x for t in texts for x in (t, after)], pa.string())
+        scores = np.concatenate([net.score(b) for b in byte_cnn.blocks(together)])[::2]
+        assert np.allclose(scores, alone, rtol=0, atol=1e-6)
+
+
 def brute_components(texts):
     sets = []
     for t in texts:
