@@ -1,9 +1,9 @@
 """URL filters: host and path rules, and a tree of path templates judged by labelled purity.
 
-The template tree has one root per host. Going down segment by segment, segments that look
-like ids, and those of a node with too many different ones, become the wildcard ``*``. Named
-branches whose labels do not differ statistically from the rest of their node are merged into
-the wildcard too. A template's share of blocked labels is smoothed towards its host's, and
+The template tree has one root per host. Going down segment by segment to the end of every
+path, segments that look like ids become the wildcard ``*``. Named branches whose labels do not
+differ statistically from the rest of their node are merged into the wildcard too, however many
+or few branches the node has. A template's share of blocked labels is smoothed towards its host's, and
 that towards the share of all labels; above one half the template is rejected.
 
 Everything is column expressions, grouping and equality joins. Groups are counted before any
@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 from eventlens.sources.tables import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-DEPTH = 3
-MAX_NAMED = 50
 #: Labels' worth of weight that the share of the level above has.
 SMOOTHING = 4.0
 #: A branch stays apart if its share of blocked labels is so many standard errors off.
@@ -48,11 +46,47 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return out
 
 
-def _segments(path: Column) -> list[Column]:
-    """The first DEPTH segments, those with a digit or over 40 characters as ``*``; null beyond the last."""
+def _shape(path: Column) -> Column:
+    """``path`` without empty segments, those with a digit or over 40 characters as ``*``."""
     parts = F.filter(F.split(path, "/"), lambda s: s != "")
-    one = [F.get(parts, F.lit(i)) for i in range(DEPTH)]
-    return [F.when(s.rlike("[0-9]") | (F.length(s) > 40), F.lit("*")).otherwise(s) for s in one]
+    return F.concat_ws("/", F.transform(
+        parts, lambda s: F.when(s.rlike("[0-9]") | (F.length(s) > 40), F.lit("*")).otherwise(s)))
+
+
+def _templates(paths: DataFrame) -> DataFrame:
+    """``paths`` (host, _t_shape, known, bad) plus ``template``.
+
+    Each round goes down one segment. It leaves out nodes where no branch can stand apart any
+    more: those with one path only, or with labels of one kind; all that is below them is ``*``."""
+    tree = paths.select("*", F.col("host").alias("node"),
+                        F.filter(F.split("_t_shape", "/"), lambda s: s != "").alias("rest"))
+    done = []
+    while True:
+        tree = tree.withColumn("step", F.get("rest", F.lit(0)))
+        branches = tree.groupBy("node", "step").agg(
+            F.count(F.lit(1)).alias("paths"), F.sum("known").alias("k"), F.sum("bad").alias("b"))
+        nodes = branches.groupBy("node").agg(
+            F.sum("paths").alias("all_paths"), F.sum("k").alias("nk"), F.sum("b").alias("nb"))
+        share = (F.col("nb") + 1) / (F.col("nk") + 2)
+        error = F.sqrt(share * (1 - share) / F.greatest(F.col("k"), F.lit(1)))
+        apart = (F.col("k") > 0) & (F.abs(F.col("b") / F.nullif(F.col("k"), F.lit(0)) - share) > APART * error)
+        named = branches.where("step IS NOT NULL").join(nodes, "node").select(
+            "node", "step", F.when(apart, F.col("step")).otherwise(F.lit("*")).alias("name"),
+            F.expr("all_paths > 1 AND nb > 0 AND nb < nk").alias("mixed"))
+        below = F.when(F.col("mixed"), F.lit("")).otherwise(F.repeat(F.lit("/*"), F.size("rest") - 1))
+        tree = stored(tree.join(named, ["node", "step"], "left").select(
+            *paths.columns,
+            F.when(F.col("name").isNull(), F.col("node"))  # the path ends here
+            .otherwise(F.concat("node", F.lit("/"), "name", below)).alias("node"),
+            F.when(F.col("mixed"), F.slice("rest", F.lit(2), F.size("rest"))).alias("rest")), "url_templates")
+        done.append(tree.where("rest IS NULL"))
+        tree = tree.where("rest IS NOT NULL")
+        if tree.where(F.size("rest") > 0).isEmpty():
+            break
+    for some in done:
+        tree = tree.union(some)
+    template = F.when(F.col("node") == F.col("host"), F.concat("host", F.lit("/"))).otherwise(F.col("node"))
+    return tree.select(*paths.columns, template.alias("template"))
 
 
 def judge(pages: DataFrame, blocked: Column) -> DataFrame:
@@ -60,46 +94,19 @@ def judge(pages: DataFrame, blocked: Column) -> DataFrame:
 
     ``blocked`` is true or false where a page is labelled, null elsewhere. Columns that begin
     with ``_t_`` are reserved for the work."""
-    levels = [f"_t_{i}" for i in range(DEPTH)]
-    pages = pages.select("*", *(s.alias(c) for s, c in zip(_segments(F.col("path")), levels)))
-    counted = stored(pages.groupBy("host", *levels).agg(
+    pages = pages.select("*", _shape(F.col("path")).alias("_t_shape"))
+    counted = stored(pages.groupBy("host", "_t_shape").agg(
         F.count(blocked).alias("known"), F.count(F.when(blocked, 1)).alias("bad")), "url_paths")
-    tree = counted.select("*", *(F.col(c).alias(f"{c}_to") for c in levels))
-    for i, level in enumerate(levels):
-        above = ["host", *(f"{c}_to" for c in levels[:i])]
-        branches = tree.groupBy(*above, level).agg(F.sum("known").alias("k"), F.sum("bad").alias("b"))
-        nodes = branches.groupBy(*above).agg(F.count(level).alias("kinds"), F.sum("k").alias("nk"), F.sum("b").alias("nb"))
-        same = [F.col(f"n.{c}").eqNullSafe(F.col(f"x.{c}")) for c in above]
-        share = (F.col("nb") + 1) / (F.col("nk") + 2)
-        error = F.sqrt(share * (1 - share) / F.greatest(F.col("k"), F.lit(1)))
-        apart = (F.col("k") > 0) & (F.abs(F.col("b") / F.nullif(F.col("k"), F.lit(0)) - share) > APART * error)
-        name = F.when(F.col(f"x.{level}").isNull(), F.lit(None)).when(
-            (F.col("kinds") <= MAX_NAMED) & apart, F.col(f"x.{level}")).otherwise(F.lit("*"))
-        named = (branches.alias("x").join(nodes.alias("n"), _all(same))
-                 .select(*(F.col(f"x.{c}").alias(f"m_{c}") for c in [*above, level]), name.alias("m_name")))
-        here = [F.col(c).eqNullSafe(F.col(f"m_{c}")) for c in [*above, level]]
-        tree = stored(tree.join(named, _all(here)).withColumn(f"{level}_to", F.col("m_name"))
-                      .select(*tree.columns), "url_templates")
-    steps = [f"{c}_to" for c in levels]
-    template = F.concat(F.col("host"), F.lit("/"), F.concat_ws("/", *steps))
     total = counted.agg(F.sum("bad").alias("all_bad"), F.sum("known").alias("all_known"))
     prior = F.coalesce(F.col("all_bad") / F.nullif(F.col("all_known"), F.lit(0)), F.lit(0.0))
     by_host = counted.groupBy("host").agg(F.sum("bad").alias("hb"), F.sum("known").alias("hk"))
     by_host = by_host.join(F.broadcast(total)).select(  # one row of totals
         "host", ((F.col("hb") + SMOOTHING * prior) / (F.col("hk") + SMOOTHING)).alias("host_share"))
-    tree = tree.withColumn("template", template)
+    tree = _templates(counted)
     purity = (tree.groupBy("host", "template").agg(F.sum("bad").alias("tb"), F.sum("known").alias("tk"))
               .join(by_host, "host")
               .select("template", ((F.col("tb") + SMOOTHING * F.col("host_share")) / (F.col("tk") + SMOOTHING) > 0.5)
                       .alias("rejected")))
-    verdicts = tree.join(purity, "template").select(
-        *(F.col(c).alias(f"v_{c}") for c in ["host", *levels]), "template", "rejected")
-    own = [F.col(c).eqNullSafe(F.col(f"v_{c}")) for c in ["host", *levels]]
-    return pages.join(verdicts, _all(own), "left").drop(*levels, *(f"v_{c}" for c in ["host", *levels]))
-
-
-def _all(conditions: list[Column]) -> Column:
-    out = conditions[0]
-    for c in conditions[1:]:
-        out = out & c
-    return out
+    verdicts = tree.join(purity, "template").select("host", "_t_shape", "template", "rejected")
+    return pages.join(verdicts, ["host", "_t_shape"], "left").select(
+        *(c for c in pages.columns if c != "_t_shape"), "template", "rejected")

@@ -62,3 +62,17 @@ def test_addresses_rules_and_templates(spark):
     assert verdicts == {("shop.example.com/ads/*", True), ("shop.example.com/news/*", False)}
     assert not judged.where("rejected AND page_id >= 120").count()
     assert path_templates.judge(pages.limit(0), labelled).count() == 0
+
+
+def test_templates_reach_deep_segments_and_wide_hosts(spark):
+    letters = "abcdefghijkl"
+    sections = [a + b for a in letters for b in letters[:5]]
+    rows = [("deep", f"/a/b/c/{kind}/{i}", kind == "ads") for i in range(20) for kind in ("ads", "news")]
+    rows += [("wide", f"/{name}/{i}", name == "ca") for i in range(10) for name in sections]
+    rows += [("deep", "/a/b/c", None), ("deep", "/a/b/c/ads/x/y/z", None), ("wide", "/ca", None)]
+    pages = spark.createDataFrame(rows, "host string, path string, bad boolean")
+    judged = path_templates.judge(pages, F.col("bad")).collect()
+    assert len(judged) == len(rows)
+    assert all(r.rejected == r.bad for r in judged if r.bad is not None)
+    assert {r.template for r in judged} == {
+        "deep/*/*/*", "deep/*/*/*/ads/*", "deep/*/*/*/news/*", "deep/*/*/*/ads/*/*/*", "wide/*/*", "wide/ca/*", "wide/ca"}
