@@ -51,19 +51,24 @@ def _long(x: np.ndarray) -> pa.Array:
     return pa.array(x.view(np.int64), pa.int64())
 
 
+def _node(shingles: np.ndarray) -> int:
+    """The name that all texts with this shingle set share."""
+    codes = mix(shingles + np.uint64(1))
+    return int(mix(np.array([codes.sum() * np.uint64(BASE) + np.bitwise_xor.reduce(codes)])).view(np.int64)[0])
+
+
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         nodes, sizes, sketches = [], [], []
         for block in blocks(batch.column(1)):
             for s in shingle_sets(block, WORDS):
                 sizes.append(len(s))
-                codes = mix(s + np.uint64(1))
-                nodes.append(mix(np.array([codes.sum() * np.uint64(BASE) + np.bitwise_xor.reduce(codes)]))[0])
+                nodes.append(_node(s))
                 bits = np.bincount((mix(s + np.uint64(2)) >> np.uint64(55)).astype(np.int64), minlength=512) & 1
                 sketches.append(np.packbits(bits.astype(np.uint8)).view(np.uint64))
         table = np.array(sketches, np.uint64).reshape(-1, 8)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), _long(np.array(nodes, np.uint64)),
+            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
              *(_long(np.ascontiguousarray(c)) for c in table.T)], ["doc_id", "size", "node", *SKETCH])
 
 
@@ -129,9 +134,9 @@ def candidate_groups(docs: DataFrame, common: np.ndarray, buckets: int) -> DataF
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: dict[int, np.ndarray] = {}
-            for block, nodes in _with_nodes(batch):
-                for node, s in zip(nodes, shingle_sets(block, WORDS)):
-                    if node not in found:
+            for block in blocks(batch.column(0)):
+                for s in shingle_sets(block, WORDS):
+                    if (node := _node(s)) not in found:
                         found[node] = signatures(s, common)
             signed = np.concatenate([*found.values(), np.zeros(0, np.uint64)])
             nodes = np.repeat(np.array(list(found), np.int64), [len(x) for x in found.values()])
@@ -145,16 +150,10 @@ def candidate_groups(docs: DataFrame, common: np.ndarray, buckets: int) -> DataF
                 pa.array([signed[cuts[i]:cuts[i + 1]].tobytes() for i in filled], pa.binary()),
                 pa.array([nodes[cuts[i]:cuts[i + 1]].tobytes() for i in filled], pa.binary())], ["bucket", "signed", "nodes"])
 
-    return (docs.select("node", "text").mapInArrow(sign, "bucket int, signed binary, nodes binary")
+    return (docs.select("text").mapInArrow(sign, "bucket int, signed binary, nodes binary")
             .groupBy("bucket").applyInArrow(_group, "signature long, a long, b long"))
 
 
-def _with_nodes(batch: pa.RecordBatch) -> Iterator[tuple]:
-    nodes = batch.column(0).to_pylist()
-    for block in blocks(batch.column(1)):
-        yield block, nodes[block.first:block.first + len(block.offsets) - 1]
-
-
 def _group(table: pa.Table) -> pa.Table:
     signed = np.frombuffer(b"".join(table["signed"].to_pylist()), np.uint64)
     nodes = np.frombuffer(b"".join(table["nodes"].to_pylist()), np.int64)
@@ -210,16 +209,18 @@ def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     the id of a document that has its text."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, ids in _with_nodes(batch):
+            for block in blocks(batch.column(0)):
+                found = list(shingle_sets(block, WORDS))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, pa.int64()), pa.array([s.tobytes() for s in shingle_sets(block, WORDS)], pa.binary())],
+                    [pa.array([_node(s) for s in found], pa.int64()), pa.array([s.tobytes() for s in found], pa.binary())],
                     ["node", "shingles"])
 
     near = stored(pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
                   .join(nodes.alias("x"), F.col("a") == F.col("x.node")).join(nodes.alias("y"), F.col("b") == F.col("y.node"))
                   .where(_near("x", "y")).select("a", "b"), "near_pairs")
-    involved = near.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("node", "doc_id")
-    found = stored(docs.select("doc_id", "text").join(involved, "doc_id").select("node", "text")
+    involved = near.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("doc_id")
+    # texts that share an id all come along; each finds its own node again
+    found = stored(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi").select("text")
                    .mapInArrow(sets, "node long, shingles binary").dropDuplicates(["node"]), "shingle_sets")
     both = (near.join(found.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
             .join(found.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
@@ -286,7 +287,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ["size", *SKETCH])), "shingle_nodes")
     common = common_shingles(docs, known.count())
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    signed = docs.join(nodes.select("node", "doc_id"), "doc_id").select("node", "text")
+    signed = docs.join(nodes.select("doc_id"), "doc_id", "left_semi").select("text")
     groups = stored(candidate_groups(signed, common, buckets), "sketch_groups")
     links = verified(groups, nodes, docs)
     roots = components(links)

@@ -173,6 +173,15 @@ def test_near_duplicates_match_brute_force(spark):
     assert parity_join.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id_keep_their_own_links(spark):
+    one, other = sentence(500), sentence(501)
+    rows = [(5, f"{one} end"), (7, one), (7, other), (7, sentence(502)), (7, ""), (9, f"{other} end"), (11, sentence(503))]
+    for some in (rows, rows[::-1]):
+        docs = spark.createDataFrame(some, "doc_id long, text string").coalesce(1)
+        got = sorted((r.doc_id, r.component_id) for r in parity_join.near_duplicates(docs).collect())
+        assert got == [(5, 5), (7, 5), (7, 7), (7, 7), (7, 7), (9, 7), (11, 11)]
+
+
 def test_sketches_never_lose_a_similar_pair():
     rng = np.random.default_rng(11)
     common = np.sort(rng.integers(0, 1 << 63, 40, dtype=np.uint64))
