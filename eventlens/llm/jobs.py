@@ -75,7 +75,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that are, or hold as a line, a known licence text."""
-    known = spark.createDataFrame(licence_digests.KNOWN, "licence string, text string")
+    known = spark.createDataFrame(licence_digests.known_texts(), "licence string, text string")
     return licence_digests.find_licences(read_table(spark, data_dir, "documents"), known)
 
 

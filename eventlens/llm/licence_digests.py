@@ -1,15 +1,19 @@
 """Licence scan by canonical digests.
 
-A text is brought into a canonical form: lower case, without copyright lines, with equivalent
-spellings made one and with punctuation and white space reduced to single blanks. Its digest
+A text is brought into a canonical form: lower case, without copyright lines and the holder's name
+in the usual clauses, with equivalent spellings made one and with punctuation and white space reduced to single blanks. Its digest
 is then looked up, by an equality join, among those of known licence texts. Whole documents
-and each of their lines are looked up, so a notice inside a longer document is found as well.
+and each of their lines are looked up, so a notice inside a longer document is found as well. The folder ``licences`` holds whole licence texts, one file
+for each SPDX identifier; they are looked up in all the forms in which they are usually found.
 
 Null and empty texts, and those that hold nothing but copyright lines, match nothing.
 """
 
 from __future__ import annotations
 
+import re
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +22,9 @@ EQUIVALENT = {"licence": "license", "licenced": "licensed", "sub license": "subl
               "whilst": "while", "colour": "color", "favour": "favor", "organisation": "organization",
               "merchantibility": "merchantability", "copyright holder": "copyright owner", "https": "http"}
 
+#: Clauses that name the holder, in words between single blanks.
+HOLDER = r"( neither the names? of| software is provided by| in no event shall) .{1,200}? (nor the names? of |as is |be liable )"
+
 #: Notices and short licence texts by SPDX identifier.
 KNOWN = [
     ("MIT", "Released under the MIT License."),
@@ -35,15 +42,52 @@ THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLI
 THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""),
 ]
 
+#: Titles that stand above texts which do not begin with one themselves; none is usual as well.
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", "Simplified BSD License", "BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", "New BSD License", "Modified BSD License", "BSD License"],
+}
+#: Addresses that the GNU licences have given over the years.
+GNU_ADDRESSES = ["51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
+                 "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", "675 Mass Ave, Cambridge, MA 02139, USA"]
+
+
+def usual_forms(licence: str, text: str) -> set[str]:
+    """``text`` with and without a title, list numbers and what follows its terms, and with each GNU address."""
+    terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+    forms = {text, terms, terms + end}
+    address = r"(51 Franklin|59 Temple|675 Mass)[^.]*?USA"
+    forms |= {re.sub(address, other, form) for form in forms for other in GNU_ADDRESSES}
+    site = re.sub(r"write to the Free\s+Software\s+Foundation,\s+Inc\.,\s+" + address, "see <https://www.gnu.org/licenses/>", text)
+    site = re.sub(address, "<https://fsf.org/>", site)
+    forms |= {site, site.replace("Ty Coon", "Moe Ghoul")}
+    forms |= {re.sub("(licenses|philosophy)/why-not-lgpl", f"{folder}/why-not-lgpl", form)
+              for form in forms for folder in ("licenses", "philosophy")}
+    if licence in TITLES:
+        forms |= {re.sub(r"(?m)^\s*[0-9]\. ", "* ", form) for form in forms}
+        forms |= {f"{title}\n{form}" for form in forms for title in TITLES[licence]}
+    return forms
+
+
+def known_texts() -> list[tuple[str, str]]:
+    """(licence, text) of all notices and licences, in all their usual forms."""
+    whole = [(name, text.removeprefix("MIT License\n")) for name, text in KNOWN if "\n" in text]
+    for file in resources.files("eventlens.llm").joinpath("licences").iterdir():
+        whole.append((file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")))
+    return KNOWN + [(name, form) for name, text in whole for form in sorted(usual_forms(name, text))]
+
 
 def canonical(text: Column) -> Column:
     """``text`` in the form whose digest is compared."""
     # a copyright line names a year or a holder; the notice sentences of a licence do not start so
-    out = F.regexp_replace(F.lower(text), r"(?m)^[ \t]*(copyright|\(c\)|©)[ \t]*((\(c\)|©|[0-9]|by\b|<|\[).*)?$", "")
+    out = F.regexp_replace(F.lower(text), r"(?m)^[ \t]*((copyright|\(c\)|©)[ \t]*((\(c\)|©|[0-9]|by\b|<|\[|\{).*)?|all rights reserved\.?[ \t]*)$", "")
     out = F.concat(F.lit(" "), F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
     for other, usual in EQUIVALENT.items():
         out = F.replace(out, F.lit(f" {other} "), F.lit(f" {usual} "))
-    return F.trim(out)
+    # every licence with such clauses speaks of liability, so other texts are spared the search
+    return F.trim(F.when(F.contains(F.lower(text), F.lit("liable")), F.regexp_replace(out, HOLDER, "$1 $2")).otherwise(out))
 
 
 def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import functions as F
 
 from eventlens.llm import licence_digests, merkle_audit, path_templates, warc
@@ -19,6 +21,22 @@ def test_licences_are_found_in_any_spelling(spark):
     assert got == {0: (["MIT"], True), 1: (["MIT"], True), 2: (["MIT"], False)}
 
 
+def test_whole_licences_are_found_in_their_usual_forms(spark):
+    shipped = {name: text for name, text in licence_digests.known_texts() if "\n" in text}
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "MIT"} <= set(shipped)
+    folder = resources.files("eventlens.llm").joinpath("licences")
+    apache, bsd, gpl = (folder.joinpath(f"{name}.txt").read_text() for name in ("Apache-2.0", "BSD-3-Clause", "GPL-2.0-only"))
+    mit = next(t for name, t in licence_digests.KNOWN if len(t) > 500 and name == "MIT").partition("\n")[2]
+    holder = bsd.replace("the copyright holder", "Some Company, Inc.").replace("3. ", "* ").replace("2. ", "* ").replace("1. ", "* ")
+    texts = [apache, apache.partition("END OF TERMS")[0], apache.replace("[yyyy] [name of copyright owner]", "2020 Someone"),
+             f"Copyright (c) 2020, Someone\nAll rights reserved.\n\n{holder}", f"Copyright (c) 2020 Someone\n\n{mit}", gpl,
+             gpl.replace("GNU", "NEW")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    known = spark.createDataFrame(licence_digests.known_texts(), "licence string, text string")
+    got = {r.doc_id: r.licences for r in licence_digests.find_licences(docs, known).where("whole_text").collect()}
+    assert got == {0: ["Apache-2.0"], 1: ["Apache-2.0"], 2: ["Apache-2.0"], 3: ["BSD-3-Clause"], 4: ["MIT"], 5: ["GPL-2.0-only"]}
+
+
 def test_audit_finds_the_damaged_record(spark):
     pages = spark.createDataFrame([(i, None if i == 3 else f"http://a/{i}", "é" * i) for i in range(300)] + [(5, "x", None)],
                                   "page_id long, url string, html string").coalesce(1)
