@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm import (
-    byte_cnn, decision_list, licence_digests, parity_join, path_templates, phrase_index, rank_queue_bpe,
-    token_shards,
+    byte_cnn, decision_list, exact_whitening, licence_digests, parity_join, path_templates, phrase_index,
+    rank_queue_bpe, stream_bpe, token_links, token_shards,
 )
 from eventlens.sources.tables import new_output_dir, read_table, stored
 
@@ -110,3 +110,24 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the group of near duplicates that it belongs to."""
     return parity_join.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coordinates of every embedding on the strongest components of all of them, at unit variance."""
+    return exact_whitening.whitened(read_table(spark, data_dir, "embeddings"))
+
+
+def streamed_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's word-level ids and of the text that they decode to."""
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as f:
+        coded = stream_bpe.round_trip("text", f.read())
+    return (read_table(spark, data_dir, "documents").select("doc_id", coded.alias("c"))
+            .select("doc_id", F.size("c.ids").cast("long").alias("n_tokens"),
+                    F.sha2(F.concat_ws(" ", F.col("c.ids").cast("array<string>")), 256).alias("ids_sha256"),
+                    F.sha2("c.decoded", 256).alias("decoded_sha256")))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies go together in every document, and how common that is."""
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as a, open(tokenizer_file("piece_bpe_32k.model"), "rb") as b:
+        return token_links.linked_tokens(read_table(spark, data_dir, "documents"), a.read(), b.read())
