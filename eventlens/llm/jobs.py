@@ -47,10 +47,10 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's byte-pair ids and of the text decoded from them."""
     ranks = rank_queue_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
-    ids = read_table(spark, data_dir, "documents").select("doc_id", rank_queue_bpe.encode("text", ranks).alias("ids"))
-    return ids.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                      F.sha2("ids", 256).alias("ids_sha256"),
-                      F.sha2(rank_queue_bpe.decode("ids", ranks), 256).alias("decoded_sha256"))
+    docs = read_table(spark, data_dir, "documents")
+    return (docs.select("doc_id", rank_queue_bpe.round_trip("text", ranks).alias("c"))
+            .select("doc_id", (F.octet_length("c.ids") / 4).cast("long").alias("n_tokens"),
+                    F.sha2("c.ids", 256).alias("ids_sha256"), F.sha2("c.decoded", 256).alias("decoded_sha256")))
 
 
 #: Host and path rules: what an address that fits is.

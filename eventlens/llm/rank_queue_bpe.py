@@ -227,12 +227,7 @@ def _codec(lines: str) -> BytePairs:
     return BytePairs(parse_ranks(lines))
 
 
-@lru_cache(maxsize=1)
-def _tokens(lines: str) -> dict[int, bytes]:
-    return {rank: token for token, rank in parse_ranks(lines).items()}
-
-
-def decode_ids(ids: bytes, tokens: dict[int, bytes]) -> bytes:
+def decode_ids(ids: bytes, tokens: list[bytes]) -> bytes:
     return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
@@ -257,7 +252,22 @@ def encode(text: Column | str, rank_lines: str) -> Column:
 def decode(ids: Column | str, rank_lines: str) -> Column:
     """Bytes of the text that ``encode`` turned into ``ids``."""
     def run(rows: pa.Array) -> pa.Array:
-        tokens = _tokens(rank_lines)
+        tokens = _codec(rank_lines).tokens
         return pa.array([decode_ids(r.as_py() or b"", tokens) for r in rows], pa.binary())
 
     return F.arrow_udf(run, "binary").asNondeterministic()(ids)
+
+
+def round_trip(text: Column | str, rank_lines: str) -> Column:
+    """(ids, decoded): what ``encode`` gives and what ``decode`` makes of it, in one Python worker
+    with one vocabulary, where two columns would keep two of each alive."""
+    def run(texts: pa.Array) -> pa.Array:
+        codec, ids, decoded = _codec(rank_lines), [], []
+        for some in text_groups(texts):
+            found = codec.encode(some)
+            ids.append(pa.array(found, pa.binary()))
+            decoded.append(pa.array([decode_ids(i, codec.tokens) for i in found], pa.binary()))
+        none = [pa.array([], pa.binary())]
+        return pa.StructArray.from_arrays([pa.concat_arrays(ids or none), pa.concat_arrays(decoded or none)], ["ids", "decoded"])
+
+    return F.arrow_udf(run, "struct<ids: binary, decoded: binary>").asNondeterministic()(text)

@@ -8,8 +8,8 @@ found once per vocabulary; it is the lookahead. A token that ends at least so ma
 the end of what was read is final and leaves at once, so a word of any length is merged in a
 window of fixed size.
 
-Texts are read word by word where the tokenizer treats words apart, and ids of words seen
-lately are remembered, up to a fixed number. Added tokens in a text (such as an end-of-text
+Texts are read word by word where the tokenizer treats words apart. The distinct words of some
+texts are merged once, and a fixed number of words is remembered from one batch to the next. Added tokens in a text (such as an end-of-text
 mark) are found as the tokenizer file says. Null and empty texts have no ids and decode to
 empty text.
 """
@@ -20,6 +20,7 @@ import codecs
 import heapq
 import json
 import re
+from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -33,7 +34,9 @@ from tokenizers import Tokenizer
 from eventlens.llm.words import text_groups
 
 #: Words whose ids a Python worker remembers, and how long such a word is at most.
-MAX_REMEMBERED, MAX_REMEMBERED_CHARS = 200_000, 48
+MAX_REMEMBERED, MAX_REMEMBERED_CHARS = 100_000, 48
+#: New words that go to the pre-tokenizer together.
+WORDS_AT_ONCE = 20_000
 #: Least number of bytes that the window moves on by.
 STEP = 1024
 
@@ -84,9 +87,53 @@ class Merger:
         self.inner = {c: i for c, i in vocab.items() if len(c) == 1}
         self.last = {c: vocab[c + suffix] for c in self.inner if c + suffix in vocab}
         self.joins = {(vocab[a], vocab[b]): (rank, vocab[a + b]) for rank, (a, b) in enumerate(merges)}
+        self.made = np.array([vocab[a + b] for a, b in merges], np.int64)
+        order = sorted((a << 32 | b, rank) for (a, b), (rank, _) in self.joins.items())
+        self.pairs, self.pair_ranks = np.array(order, np.int64).reshape(-1, 2).T.copy()
+        self.of_inner, self.of_last = (np.zeros(max(map(ord, self.inner)) + 1, np.int64) for _ in range(2))
+        for ids, table in ((self.inner, self.of_inner), (self.last, self.of_last)):
+            table[list(map(ord, ids))] = list(ids.values())
         self.lookahead = sufficient_lookahead(merges)
         self.step = max(STEP, self.lookahead)
 
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pair = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, pair), max(0, len(self.pairs) - 1))
+        return np.where(self.pairs[at] == pair, self.pair_ranks[at], len(self.made)) if len(self.pairs) else at
+
+    def words(self, pieces: list[str]) -> list[bytes]:
+        """Ids of short pre-tokens as 32-bit integers. All are merged side by side: in each round
+        every one of them joins its next pair, and those without any are done."""
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        codes = np.frombuffer("".join(pieces).encode("utf-32-le"), np.uint32)
+        token, word = self.of_inner[codes], np.repeat(np.arange(len(pieces)), lengths)
+        ends = np.cumsum(lengths) - 1
+        token[ends] = self.of_last[codes[ends]]
+        none, done = len(self.made), []
+        rank = np.full(len(token), none)
+        inside = np.flatnonzero(word[1:] == word[:-1])
+        rank[inside] = self._ranks(token[inside], token[inside + 1])
+        while n := len(token):
+            first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+            next_ = np.minimum.reduceat(rank * n + np.arange(n), first)  # lowest rank, then leftmost
+            ready = next_ >= none * n
+            keep = ~np.repeat(ready, np.diff(np.append(first, n)))
+            done.append((word[~keep], token[~keep]))
+            at = next_[~ready] % n
+            token[at] = self.made[rank[at]]
+            keep[at + 1] = False
+            at = (np.cumsum(keep) - 1)[at]
+            token, word, rank = token[keep], word[keep], rank[keep]
+            rank[at] = none
+            for left in (at[at + 1 < len(token)], at[at > 0] - 1):
+                left = left[word[left] == word[left + 1]]
+                rank[left] = self._ranks(token[left], token[left + 1])
+        word = np.concatenate([w for w, _ in done]) if done else ends
+        order = np.argsort(word, kind="stable")
+        ids = np.concatenate([t for _, t in done])[order].astype("<i4").tobytes() if done else b""
+        cuts = (4 * np.searchsorted(word[order], np.arange(len(pieces) + 1))).tolist()
+        return [ids[i:j] for i, j in zip(cuts, cuts[1:])]
+
     def merge(self, symbols: list[int]) -> list[tuple[int, int]]:
         """(first symbol, id) of every token: always the pair earliest in the list, then leftmost."""
         joins, parts, n = self.joins, list(symbols), len(symbols)
@@ -187,31 +234,56 @@ class StreamCodec:
         self.marks = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")")
         self.decoder = Decoder({i: t for t, i in (model["vocab"] | self.added).items()}, spec["decoder"] is not None)
         self.words_apart = self._pieces("a b\nc") == [p for w in "abc" for p in self._pieces(w)]
-        self.remembered: dict[str, list[int]] = {}
+        self.remembered = {mark: array("i", [i]).tobytes() for mark, i in self.added.items()}
+
+    def _split(self, text: str) -> list[tuple[str, tuple[int, int]]]:
+        return self.tokenizer.pre_tokenizer.pre_tokenize_str(text) if text else []
+
+    def _normal(self, text: str) -> str:
+        return self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
 
     def _pieces(self, text: str) -> list[str]:
-        if self.tokenizer.normalizer:
-            text = self.tokenizer.normalizer.normalize_str(text)
-        return [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)] if text else []
-
-    def _word(self, word: str) -> list[int]:
-        ids = [i for piece in self._pieces(word) for i in self.merger.stream([piece])]
-        if len(word) <= MAX_REMEMBERED_CHARS:
-            if len(self.remembered) >= MAX_REMEMBERED:
-                self.remembered.clear()
-            self.remembered[word] = ids
-        return ids
-
-    def encode(self, text: str) -> Iterator[list[int]]:
-        """Ids of the text, a few at a time."""
-        for part in self.marks.split(text) if any(mark in text for mark in self.added) else [text]:
-            if part in self.added:
-                yield [self.added[part]]
-                continue
-            known = self.remembered.get
-            for word in part.replace("\n", " ").split(" ") if self.words_apart else [part]:
-                ids = known(word)
-                yield self._word(word) if ids is None else ids
+        return [p for p, _ in self._split(self._normal(text))]
+
+    def _learn(self, words: list[str]) -> None:
+        """Remembers the ids of new words, which are split together if that keeps them apart."""
+        usual = [w for w in words if self.words_apart and w.isprintable()]
+        normal = self._normal(" ".join(usual))
+        lengths = [len(w) for w in normal.split(" ")]
+        if len(lengths) != len(usual):
+            usual = []
+        pieces: dict[str, list[str]] = {w: [] for w in usual}
+        owner = np.repeat(np.arange(len(lengths)), np.array(lengths) + 1).tolist()
+        for piece, (start, _) in self._split(normal) if usual else ():
+            pieces[usual[owner[start]]].append(piece)
+        pieces |= {w: self._pieces(w) for w in words if w not in pieces}
+        distinct = set().union(*pieces.values())
+        short = [p for p in distinct if len(p) <= MAX_REMEMBERED_CHARS]
+        coded = dict(zip(short, self.merger.words(short)))
+        for piece in distinct.difference(short):
+            coded[piece] = array("i", self.merger.stream([piece])).tobytes()
+        for word, found in pieces.items():
+            self.remembered[word] = b"".join([coded[p] for p in found])
+
+    def _words(self, text: str) -> list[str]:
+        parts = self.marks.split(text) if any(mark in text for mark in self.added) else [text]
+        if not self.words_apart:
+            return parts
+        return [w for p in parts for w in ([p] if p in self.added else p.replace("\n", " ").split(" "))]
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text."""
+        words = [self._words(t) for t in texts]
+        new = list(set().union(*words).difference(self.remembered))
+        for i in range(0, len(new), WORDS_AT_ONCE):
+            self._learn(new[i:i + WORDS_AT_ONCE])
+        get = self.remembered.__getitem__
+        out = [np.frombuffer(b"".join(map(get, w)), np.int32) for w in words]
+        full = len(self.remembered) > MAX_REMEMBERED
+        for word in new:
+            if full or len(word) > MAX_REMEMBERED_CHARS:
+                del self.remembered[word]
+        return out
 
     def decode(self, ids: np.ndarray, step: int = 1 << 16) -> str:
         out = [self.decoder.feed(ids[i:i + step].tolist()) for i in range(0, len(ids), step)]
@@ -229,8 +301,7 @@ def round_trip(text: Column | str, tokenizer_json: str) -> Column:
         codec = _codec(tokenizer_json)
         ids, sizes, decoded = [], [0], []
         for some in text_groups(texts):
-            for t in some:
-                found = np.fromiter((i for word in codec.encode(t) for i in word), np.int32)
+            for found in codec.encode(some):
                 ids.append(found)
                 sizes.append(len(found))
                 decoded.append(codec.decode(found))

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import hashlib
 import heapq
-from collections import Counter
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -39,7 +39,7 @@ from eventlens.llm.words import text_groups
 from eventlens.sources.tables import stored
 
 #: Text that one block holds; a longer text is a block of its own.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 3 << 20
 #: Chunks whose tokens a Python worker remembers from one block to the next, and their length at most.
 MAX_REMEMBERED, MAX_REMEMBERED_CHARS = 100_000, 48
 SPACE = "▁"  # stands for a space in sentencepiece vocabularies
@@ -59,42 +59,19 @@ def unpack(run: bytes, kind: str) -> np.ndarray:
     return np.frombuffer(zstandard.ZstdDecompressor().decompress(run), kind)
 
 
-def aligned(a: list[int], b: list[int], bytes_a: list[bytes], bytes_b: list[bytes]) -> list[tuple[list[int], list[int]]]:
-    """The groups of two token lists that spell the same bytes."""
-    groups, i, j = [], 0, 0
-    while i < len(a):
-        at, to = i, j
-        left, right = len(bytes_a[a[i]]), len(bytes_b[b[j]])
-        i, j = i + 1, j + 1
-        while left != right:
-            if left < right:
-                left, i = left + len(bytes_a[a[i]]), i + 1
-            else:
-                right, j = right + len(bytes_b[b[j]]), j + 1
-        groups.append((a[at:i], b[to:j]))
-    return groups
+def _ids(tokens: list[int]) -> bytes:
+    return array("i", tokens).tobytes()
 
 
-class Chunk:
-    """The tokens of a piece of text at whose ends tokens of both sides end."""
+def _distinct(group: np.ndarray, token: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(group, token, times) of the distinct tokens of each group, in order."""
+    keys, times = np.unique(group << 32 | token, return_counts=True)
+    return keys >> 32, keys & 0xFFFFFFFF, times
 
-    __slots__ = ("sizes", "groups", "pairs", "times")
 
-    def __init__(self, groups: list[tuple[list[int], list[int]]] | None) -> None:
-        """None: the tokens do not spell the text."""
-        links: Counter[int] = Counter()
-        for a, b in groups or ():
-            if len(a) == len(b) == 1:
-                links[a[0] << 32 | b[0]] += 1
-                continue
-            right = Counter(b).items()
-            for x, n in Counter(a).items():
-                for y, m in right:
-                    links[x << 32 | y] += n * m
-        self.pairs, self.times = tuple(links), tuple(links.values())
-        self.sizes = (groups is not None, *map(sum, zip(*((len(a), len(b), 1, len(a) * len(b)) for a, b in groups or ())))
-                      ) if groups else (groups is not None, 0, 0, 0, 0)
-        self.groups = ";".join(f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b in groups or ())
+def _spread(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The places first[i], first[i] + 1 ... of every span, one span after the other."""
+    return np.repeat(first - (np.cumsum(size) - size), size) + np.arange(size.sum())
 
 
 class Aligner:
@@ -112,13 +89,16 @@ class Aligner:
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode()
                         for i, p in enumerate(pieces)]
+        self.lengths_a, self.lengths_b = (np.array([*map(len, t)], np.int64) for t in (self.bytes_a, self.bytes_b))
+        digits = [str(i).encode() for i in range(max(len(self.bytes_a), len(self.bytes_b)))]
+        self.digits = np.array(digits).view(np.uint8).reshape(len(digits), -1)  # padded with zeros
         self.dummy = self.b.piece_to_id(SPACE)
         # white space that a piece can hold after other characters: texts with it are not cut into chunks
         self.inner = {" " if c == SPACE else c for p in pieces if p.strip(SPACE) for c in p[1:] if c.isspace() or c == SPACE}
         probe = " a b,  c\n d \n\n e"
         cut = [i for c in CHUNK.findall(probe) for i in self._ids_a([c])[0]]
         self.cuts = cut == self._ids_a([probe])[0]
-        self.remembered: dict[str, Chunk] = {}
+        self.remembered: dict[str, tuple[bytes, bytes]] = {}
 
     def _ids_a(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False)]
@@ -127,47 +107,73 @@ class Aligner:
         """Pieces of the text into which no token runs from the one before."""
         return [text] if not self.cuts or any(c in text[1:] for c in self.inner) else CHUNK.findall(text)
 
-    def _learn(self, chunks: list[str]) -> dict[str, Chunk]:
-        out = {}
+    def _learn(self, chunks: list[str]) -> dict[str, tuple[bytes, bytes]]:
+        """Both sides' ids of each chunk; none if they do not spell it."""
         # the model puts a space before what it reads; chunks that begin with another white space lose it again
         ids_b = self.b.encode([c[1:] if c[0] == " " else c for c in chunks], num_threads=1)
+        out = {}
         for chunk, a, b in zip(chunks, self._ids_a(chunks), ids_b):
             if chunk == " ":
                 b = [self.dummy]  # nothing is left of it to put a space before
             elif chunk[0] != " ":
                 b = b[1:] if b[:1] == [self.dummy] else []
-            raw = chunk.encode()
-            same = b"".join([self.bytes_a[i] for i in a]) == raw == b"".join([self.bytes_b[i] for i in b])
-            out[chunk] = Chunk(aligned(a, b, self.bytes_a, self.bytes_b) if same else None)
+            same = b"".join([self.bytes_a[i] for i in a]) == chunk.encode() == b"".join([self.bytes_b[i] for i in b])
+            out[chunk] = (_ids(a), _ids(b)) if same else (b"", b"")
         return out
 
-    def block(self, texts: list[str]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray, np.ndarray]:
-        """(sizes, groups, slot, pair, times): n_a, n_b, n_groups and n_links of each text, its
-        groups as text, and the distinct pairs that each text links, with how often it does."""
+    def align(self, coded: list[tuple[bytes, bytes]]) -> tuple[np.ndarray, list[bytes], np.ndarray, np.ndarray, np.ndarray]:
+        """(sizes, groups, n_pairs, pairs, times) of chunks with these ids: n_a, n_b, n_groups and
+        n_links of each, its groups as text, and its distinct pairs with how often it links them."""
+        a, b = (np.frombuffer(b"".join([c[k] for c in coded]), np.int32).astype(np.int64) for k in (0, 1))
+        n_a, n_b = (np.array([len(c[k]) // 4 for c in coded], np.int64) for k in (0, 1))
+        ends_a, ends_b = np.cumsum(self.lengths_a[a]), np.cumsum(self.lengths_b[b])
+        cuts = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        group_a, group_b = np.searchsorted(cuts, ends_a), np.searchsorted(cuts, ends_b)
+        in_a, in_b = np.bincount(group_a, minlength=len(cuts)), np.bincount(group_b, minlength=len(cuts))
+        to_a, to_b = np.cumsum(in_a), np.cumsum(in_b)
+        chunk = np.repeat(np.arange(len(coded)), n_a)[to_a - 1]  # of each group
+        sizes = np.stack([n_a, n_b, np.bincount(chunk, minlength=len(coded)),
+                          np.bincount(chunk, in_a * in_b, len(coded)).astype(np.int64)], 1)
+
+        (left, x, n), (right, y, m) = _distinct(group_a, a), _distinct(group_b, b)
+        some = np.bincount(right, minlength=len(cuts))
+        size = some[left]
+        other = _spread((np.cumsum(some) - some)[left], size)
+        pairs, times = np.repeat(x, size) << 32 | y[other], np.repeat(n, size) * m[other]
+        n_pairs = np.bincount(np.repeat(chunk[left], size), minlength=len(coded))
+
+        # "a,a|b;a|b,b": each id with the mark that follows it
+        text = np.zeros((len(a) + len(b), self.digits.shape[1] + 1), np.uint8)
+        place_a, place_b = np.arange(len(a)) + (to_b - in_b)[group_a], np.arange(len(b)) + to_a[group_b]
+        text[place_a, :-1], text[place_b, :-1] = self.digits[a], self.digits[b]
+        text[:, -1] = ord(",")
+        text[place_a[to_a - 1], -1], text[place_b[to_b - 1], -1] = ord("|"), ord(";")
+        written = text != 0
+        ends = np.append(0, np.cumsum(written.sum(1)))[np.append(0, np.cumsum(n_a + n_b))].tolist()
+        text = text[written].tobytes()
+        return sizes, [text[i:j] for i, j in zip(ends, ends[1:])], n_pairs, pairs, times
+
+    def block(self, texts: list[str]) -> tuple[np.ndarray, list[bytes], np.ndarray, np.ndarray, np.ndarray]:
+        """(sizes, groups, slot, pair, times): as ``align``, for whole texts; ``slot`` is a pair's text."""
         cut = [self._cut(" " + t) if t else [] for t in texts]
         names = list(set().union(*cut))
-        known = {c: self.remembered[c] for c in names if c in self.remembered}
-        new = self._learn([c for c in names if c not in known])
-        known |= new
-        if len(self.remembered) > MAX_REMEMBERED:
-            self.remembered.clear()
-        self.remembered.update((c, x) for c, x in new.items() if len(c) <= MAX_REMEMBERED_CHARS)
-        found = [known[c] for c in names]
+        new = self._learn([c for c in names if c not in self.remembered])
+        coded = [new.get(c) or self.remembered[c] for c in names]
+        if len(self.remembered) < MAX_REMEMBERED:
+            self.remembered.update((c, x) for c, x in new.items() if len(c) <= MAX_REMEMBERED_CHARS)
+        each, written, n_pairs, pairs, times = self.align(coded)
         place = {c: i for i, c in enumerate(names)}
         chunk = np.fromiter((i for c in cut for i in map(place.__getitem__, c)), np.int64)
         slot = np.repeat(np.arange(len(texts)), [len(c) for c in cut])
-        each = np.array([x.sizes for x in found], np.int64).reshape(-1, 5)
-        spelt = np.bincount(slot, ~each[chunk, 0].astype(bool), len(texts)) == 0
-        sizes = np.stack([np.bincount(slot, each[chunk, k], len(texts)) for k in range(1, 5)], 1).astype(np.int64)
+        spelt = np.bincount(slot, each[chunk, 0] == 0, len(texts)) == 0
+        sizes = np.stack([np.bincount(slot, each[chunk, k], len(texts)) for k in range(4)], 1).astype(np.int64)
         sizes[~spelt] = 0
-        groups = [";".join([known[w].groups for w in c]) if ok else "" for c, ok in zip(cut, spelt)]
+        written = dict(zip(names, written))
+        groups = [b"".join(map(written.__getitem__, c))[:-1] if ok else b"" for c, ok in zip(cut, spelt)]
         one, often = np.unique((slot << 32 | chunk)[spelt[slot]], return_counts=True)
-        lengths = np.fromiter((len(x.pairs) for x in found), np.int64, len(found))
-        pairs = np.fromiter((p for x in found for p in x.pairs), np.int64)
-        times = np.fromiter((p for x in found for p in x.times), np.int64)
         which = one & 0xFFFFFFFF
-        size = lengths[which]
-        at = np.repeat((np.cumsum(lengths) - lengths)[which] - (np.cumsum(size) - size), size) + np.arange(size.sum())
+        size = n_pairs[which]
+        at = _spread((np.cumsum(n_pairs) - n_pairs)[which], size)
         return sizes, groups, np.repeat(one >> 32, size), pairs[at], times[at] * np.repeat(often, size)
 
 
@@ -231,7 +237,7 @@ def _read_blocks(tokenizer_json: str, piece_model: bytes, parts: int):
                 n = len(texts)
                 rows = list(runs(*links, parts))
                 none, blank = pa.nulls(n), pa.nulls(len(rows))
-                digests = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups]
+                digests = [hashlib.sha256(g).hexdigest() if g else "" for g in groups]
                 columns = [(pa.array(np.arange(n, dtype=np.int32)), blank), (batch.column(0)[done:done + n], blank),
                            *((pa.array(c), blank) for c in sizes.T), (pa.array(digests, pa.string()), blank),
                            *((none, pa.array(c, t)) for c, t in zip(zip(*rows) if rows else [[]] * 5,

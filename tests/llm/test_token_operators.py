@@ -109,3 +109,12 @@ def test_stored_documents_keep_all_rows(spark, sf_dir):
         assert coded[doc.doc_id].ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
         assert linked.pop(doc.doc_id).n_links >= (1 if doc.text else 0)
     assert not linked
+
+
+def test_byte_pair_round_trip_query(spark, sf_dir):
+    """Every stored text comes back whole."""
+    small = os.path.join(os.path.dirname(sf_dir), "sf0.001")
+    got = {r.doc_id: r for r in jobs.byte_pair_round_trip(spark, small).collect()}
+    for doc in spark.read.parquet(f"{small}/documents.parquet").collect():
+        assert got.pop(doc.doc_id).decoded_sha256 == hashlib.sha256((doc.text or "").encode()).hexdigest()
+    assert not got
