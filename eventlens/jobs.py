@@ -8,12 +8,13 @@ shared working folder (``spark.checkpoint.dir``) and return what they wrote.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlens.plans import approx, diagnose, funnels, loads, merge, models, quality, reports
+from eventlens.plans import approx, clients, diagnose, funnels, loads, merge, models, quality, reports, slices
 from eventlens.sources import exports, layout
 from eventlens.streaming import lines as stream_lines
 from eventlens.sources.tables import (
@@ -178,6 +179,25 @@ def anomaly_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnose.anomaly_diagnosis(narrow)
 
 
+def broken_slice_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    return slices.broken_slices(_events(spark, data_dir))
+
+
+# Clients -------------------------------------------------------------------------------------
+
+def last_nondirect_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clients.last_nondirect_attribution(_events(spark, data_dir))
+
+
+def update_client_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lifetime profiles of the stored clients after the re-delivered batch has come in."""
+    return clients.update_client_profiles(_events(spark, data_dir), read_table(spark, data_dir, "ga_resent_events"))
+
+
+def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clients.visitor_retention(_events(spark, data_dir))
+
+
 # Loads and the normalized layout ----------------------------------------------------------
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,8 +253,22 @@ def write_partitioned_clustered(spark: SparkSession, data_dir: str) -> DataFrame
     """Rewrites the stored events partitioned by date and clustered by name and platform."""
     target = f"{new_output_dir(spark, 'events_by_date')}/ga_events"
     events = loads.normalize_event_date(layout.with_row_ids(_events(spark, data_dir)))
-    layout.write_partitioned_clustered(events, target)
-    return spark.read.parquet(target)
+    return layout.write_partitioned_clustered(events, target)
+
+
+def infer_export_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the export lines without a declared schema; returns the fields found and their types."""
+    return loads.infer_export_columns(_lines(spark, data_dir), new_output_dir(spark, "inferred_columns"))
+
+
+def publish_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes the stored events under a lasting name; returns them as read by that name."""
+    return loads.event_sizes(loads.publish_event_table(_events(spark, data_dir), "event_table"))
+
+
+def clean_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the event table without exact repeats, with typed and tidied columns; returns it."""
+    return stored(quality.clean_events(_events(spark, data_dir)), "clean_events")
 
 
 def merge_resent_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -395,8 +429,8 @@ WHOLE_REPORTS = (
 REPORTS_AT_ONCE = 6
 
 
-def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild every report and alert table and write each to its own folder.
+def refresh_reports(spark: SparkSession, data_dir: str, names: Sequence[str] = SHARED_REPORTS + WHOLE_REPORTS) -> DataFrame:
+    """Rebuild every report and alert table, or those named, and write each to its own folder.
 
     The columns that most reports share are stored once and read from there. Each report is
     then published as ``report_<name>``, in place of that of the run before.
@@ -407,10 +441,12 @@ def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def rebuild(name: str) -> tuple[str, str, int]:
         path = new_output_dir(spark, f"reports/{name}")
-        globals()[name](spark, shared if name in SHARED_REPORTS else data_dir).write.parquet(path)
-        layout.publish(spark, f"report_{name}", path)
-        return name, path, spark.read.parquet(path).count()
+        report = globals()[name](spark, shared if name in SHARED_REPORTS else data_dir)
+        report.write.parquet(path)
+        table = spark.read.schema(report.schema).parquet(path)
+        layout.publish(spark, f"report_{name}", table, path)
+        return name, path, table.count()
 
     with ThreadPoolExecutor(REPORTS_AT_ONCE) as pool:  # small reports share the cluster
-        done = list(pool.map(inheritable_thread_target(spark)(rebuild), SHARED_REPORTS + WHOLE_REPORTS))
+        done = list(pool.map(inheritable_thread_target(spark)(rebuild), names))
     return spark.createDataFrame(done, "report string, path string, row_count long")

@@ -20,6 +20,7 @@ from eventlens.plans.common import (
     DEFAULT_SPLIT, PeriodSplit, device_col, medium_col, revenue_col, with_session,
 )
 from eventlens.plans.reports import period_medium_sessions
+from eventlens.sources.tables import stored
 
 
 def _pivot_periods(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -271,9 +272,9 @@ def revenue_loss_drivers(events: DataFrame, split: PeriodSplit = DEFAULT_SPLIT)
                    .agg(F.max(pre).alias("pre"), F.max(~pre).alias("post"),
                         F.sum(F.when(pre, F.col("revenue"))).alias("pre_revenue"),
                         F.sum(F.when(~pre, F.col("revenue"))).alias("anomaly_revenue")))
-    segments = per_session.groupBy("device_category", "medium").agg(
+    segments = stored(per_session.groupBy("device_category", "medium").agg(
         F.count_if("pre").alias("pre_sessions"), F.count_if("post").alias("anomaly_sessions"),
-        *(F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("pre_revenue", "anomaly_revenue")))
+        *(F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("pre_revenue", "anomaly_revenue"))), "revenue_segments")
     pre_total, anomaly_total = (segments.agg(F.sum(c)).scalar() for c in ("pre_sessions", "anomaly_sessions"))
     per_pre_session = F.coalesce(F.try_divide("pre_revenue", "pre_sessions"), F.lit(0.0))
     known = pre_total > 0

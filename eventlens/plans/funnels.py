@@ -6,6 +6,7 @@ everything after it works on a handful of rows per period and segment.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -124,13 +125,14 @@ def mobile_cart_by_os_browser(events: DataFrame, split: PeriodSplit = DEFAULT_SP
 
 def sampled_period_funnel(events: DataFrame, split: PeriodSplit = DEFAULT_SPLIT,
                           steps: Sequence[str] = FUNNEL_STEPS, fraction: float = 0.1,
-                          seed: int = 17) -> DataFrame:
+                          seed: int | None = None) -> DataFrame:
     """The period funnel estimated from a hash sample of session keys.
 
-    Each key is kept with probability ``fraction`` by hashing it with ``seed``,
-    so all events of a session are kept or dropped together and the choice does
-    not depend on their content. Counts are scaled by ``1/fraction``.
+    Each key is kept with probability ``fraction`` by hashing it with ``seed``, a fresh one for
+    each run unless given, so all events of a session are kept or dropped together and the
+    choice does not depend on their content. Counts are scaled by ``1/fraction``.
     """
+    seed = secrets.randbits(62) if seed is None else seed
     buckets = 1_000_000
     keep = F.pmod(F.xxhash64(F.lit(seed), F.col("session_key")), F.lit(buckets)) < F.lit(
         int(round(fraction * buckets)))

@@ -272,7 +272,9 @@ def day_regime_clusters(events: DataFrame, split: PeriodSplit = DEFAULT_SPLIT, k
     Output: event_date, cluster (0 is the cluster of the earliest day, so it
     reads as the normal regime), sessions and cart_share.
     """
-    feats = day_features(events, split)
+    feats = stored(day_features(events, split), "day_features")
+    if feats.isEmpty():
+        return feats.select(F.col("dt").alias("event_date"), F.lit(0).alias("cluster"), "sessions", "cart_share")
     vec = feats.withColumn("features", array_to_vector(F.array_append("mix", F.col("cart_share"))))
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="raw").fit(vec)
     pred = model.transform(vec)

@@ -7,12 +7,13 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from eventlens.schema import EXPORT_LINE_SCHEMA
 
 
 #: To be raised when a streaming job's query changes so that it cannot read its earlier state.
-STATE_VERSION = 1
+STATE_VERSION = 2
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -65,6 +66,20 @@ def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     return f"{work_root(spark)}/eventlens/{job}/v{STATE_VERSION}-{source}"
 
 
+def has_folder(spark: SparkSession, path: str, create: bool = False) -> bool:
+    """Whether ``path`` exists, on any store that Spark reaches; ``create`` makes it a folder first."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return store.mkdirs(place) if create else store.exists(place)
+
+
+def read_partitioned(spark: SparkSession, path: str, schema: StructType, *partitions: str) -> DataFrame:
+    """A table written to ``path`` with these partition columns, which come last. It may hold no
+    file at all, as a partitioned table without rows does."""
+    fields = [f for f in schema.fields if f.name not in partitions] + [schema[p] for p in partitions]
+    return spark.read.schema(StructType(fields)).parquet(path)
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written to the working root and read back, so that later steps and retries
     read the stored rows and never repeat the work above them."""

@@ -28,6 +28,7 @@ from pyspark.sql.types import StructField, StructType
 from eventlens.functions.columns import FUNNEL_STEPS, micros_to_timestamp, session_id, session_key
 from eventlens.schema import EXPORT_LINE_SCHEMA
 from eventlens.sources import exports
+from eventlens.sources.tables import has_folder, read_partitioned
 
 IDENTITY = ("user_pseudo_id", "event_timestamp", "event_name", "event_bundle_sequence_id")
 
@@ -62,13 +63,6 @@ def good_line_events(lines: DataFrame) -> DataFrame:
         "line_id", "file_name", "delivered_at", "event_dt", "event")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
 def _run(query_builder, checkpoint: str) -> None:
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -94,6 +88,9 @@ def dedupe_lines(stream: DataFrame, out: str, checkpoint: str,
         F.col("event_dt"))
     keyed = F.greatest(*[F.col(c).isNull() for c in IDENTITY]) == F.lit(False)
     rest = ["delivered_at", "line_id", "file_name", "event", "event_dt"]
+    written = (StructType([good.schema[c] for c in (*IDENTITY, *rest)])
+               .add("delivered_day", "date").add("batch_id", "integer"))
+    has_folder(spark, out, create=True)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -101,9 +98,9 @@ def dedupe_lines(stream: DataFrame, out: str, checkpoint: str,
             first = (batch.where(keyed).groupBy(*IDENTITY)
                      .agg(F.min(F.struct(*rest)).alias("_m")).select(*IDENTITY, "_m.*"))
             lo = batch.agg(F.min("delivered_at")).first()[0]
-            if lo is not None and _exists(spark, out):
+            if lo is not None:
                 since = lo - lookback
-                kept = spark.read.parquet(out).where(
+                kept = read_partitioned(spark, out, written, "delivered_day", "batch_id").where(
                     (F.col("delivered_day") >= F.lit(since.date()))
                     & (F.col("delivered_at") >= F.lit(since)) & (F.col("batch_id") < batch_id))
                 first = first.join(kept.select(*IDENTITY), list(IDENTITY), "left_anti")
@@ -116,7 +113,7 @@ def dedupe_lines(stream: DataFrame, out: str, checkpoint: str,
             batch.unpersist()
 
     _run(good.writeStream.foreachBatch(merge), checkpoint)
-    return spark.read.parquet(out)
+    return read_partitioned(spark, out, written, "delivered_day", "batch_id")
 
 
 def _update_counts(agg: DataFrame, out: str, checkpoint: str, mode: str = "update") -> None:
@@ -135,7 +132,7 @@ def current_groups(agg: DataFrame, checkpoint: str) -> DataFrame:
     state is their value). A query that has seen no data yet has no state and gives no rows.
     """
     spark = agg.sparkSession
-    if not _exists(spark, f"{checkpoint}/state"):
+    if not has_folder(spark, f"{checkpoint}/state"):
         return spark.createDataFrame([], agg.schema)
     state = spark.read.format("statestore").load(checkpoint)
     held = len(state.schema["value"].dataType.fields)  # session windows hold their keys as well
@@ -153,26 +150,20 @@ def session_funnel(stream: DataFrame, work: str) -> DataFrame:
     """
     spark = stream.sparkSession
     kept = f"{work}/kept"
-    dedupe_lines(stream, kept, f"{work}/checkpoint/dedupe")
-    schema = spark.read.parquet(kept).schema
+    schema = dedupe_lines(stream, kept, f"{work}/checkpoint/dedupe").schema
     events = spark.readStream.schema(schema).parquet(kept)
     ev = F.col("event")
     base = events.select(
-        session_key(ev["user_pseudo_id"], ev["event_params"]).alias("session_key"),
-        ev["user_pseudo_id"].alias("user_pseudo_id"),
-        session_id(ev["event_params"]).alias("ga_session_id"),
-        ev["event_name"].alias("event_name"),
-        micros_to_timestamp(ev["event_timestamp"]).alias("ts"),
-    ).where(F.col("session_key").isNotNull())
+        ev["user_pseudo_id"].alias("user_pseudo_id"), session_id(ev["event_params"]).alias("ga_session_id"),
+        ev["event_name"].alias("event_name"), micros_to_timestamp(ev["event_timestamp"]).alias("ts"),
+    ).dropna(subset=["user_pseudo_id", "ga_session_id"])
     steps = FUNNEL_STEPS[1:]
-    agg = base.groupBy("session_key").agg(
-        F.max("user_pseudo_id").alias("user_pseudo_id"),
-        F.max("ga_session_id").alias("ga_session_id"),
+    agg = base.groupBy("user_pseudo_id", "ga_session_id").agg(
         *[F.max(F.col("event_name") == F.lit(s)).alias(f"reached_{s}") for s in steps],
         F.count(F.lit(1)).alias("events"), F.max("ts").alias("last_event"))
     _update_counts(agg, f"{work}/sessions", f"{work}/checkpoint/sessions")
     cur = current_groups(agg, f"{work}/checkpoint/sessions")
-    return cur.select("session_key", "user_pseudo_id", "ga_session_id",
+    return cur.select(F.concat("user_pseudo_id", "ga_session_id").alias("session_key"), "user_pseudo_id", "ga_session_id",
                       *[F.coalesce(F.col(f"reached_{s}"), F.lit(False)).alias(f"reached_{s}")
                         for s in steps], "events", "last_event")
 
@@ -239,7 +230,7 @@ def session_window_funnel(stream: DataFrame, work: str) -> DataFrame:
     out, checkpoint = f"{work}/finished", f"{work}/checkpoint"
     _update_counts(windows, out, checkpoint, mode="append")
     both = current_groups(windows, checkpoint)
-    if _exists(spark, out):
+    if has_folder(spark, out):
         both = both.unionByName(spark.read.schema(windows.schema).parquet(out).drop("batch_id"))
     return both.drop("session_window")
 
@@ -260,6 +251,8 @@ def incremental_ingest(stream: DataFrame, target: str, checkpoint: str,
     """
     spark = stream.sparkSession
     c = exports.classify_lines(spread_stream(stream))
+    schema = exports.good_events(c).schema.add("batch_id", "integer")
+    has_folder(spark, target, create=True)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -275,4 +268,4 @@ def incremental_ingest(stream: DataFrame, target: str, checkpoint: str,
             batch.unpersist()
 
     _run(c.writeStream.foreachBatch(write), checkpoint)
-    return spark.read.parquet(target)
+    return read_partitioned(spark, target, schema, "event_date", "batch_id")
