@@ -14,7 +14,9 @@ What keeps hot groups small:
 - shingles that many documents share are left out of the words. The bound holds for any part of
   the sets, so this is exact; documents with little else are joined on all their shingles as well;
 - in a large group all members are first compared with one of them. Only members that this
-  leaves in different components are compared further, block against block.
+  leaves in different components are compared further, block against block: first by their
+  sketches, which leaves few, then by their sets. Each task returns just the links that join
+  what was still apart, so its result never outgrows its members.
 
 Null and empty texts have no shingles and link with nothing. Rows with equal text always link.
 Rows without an id are not compared and have no component; rows that repeat an id are documents
@@ -40,7 +42,7 @@ BAND = 1.25
 #: A group of up to so many documents is joined pair by pair at once.
 SMALL_GROUP = 24
 #: Members of a large group that one task compares with as many others.
-BLOCK_MEMBERS = 8192
+BLOCK_MEMBERS = 4096
 #: Documents that common shingles are estimated from, and how many shingles are left out at most.
 #: Both steer the work only; the result is the same for any values.
 SAMPLE_DOCS, MAX_COMMON, COMMON_SHARE = 8000, 50_000, 0.001
@@ -186,13 +188,16 @@ def _group(table: pa.Table) -> pa.Table:
         "a": np.concatenate([small[:, 0], leaders]), "b": np.concatenate([small[:, 1], nodes])})
 
 
+def _similar(a: np.ndarray, b: np.ndarray) -> bool:
+    shared = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * shared >= 80 * (len(a) + len(b) - shared)
+
+
 def _overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = []
         for a, b in zip(batch.column(2), batch.column(3)):
-            a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
-            shared = len(np.intersect1d(a, b, assume_unique=True))
-            keep.append(100 * shared >= 80 * (len(a) + len(b) - shared))
+            keep.append(_similar(*(np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))))
         yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
 
@@ -204,9 +209,9 @@ def _near(x: str, y: str) -> Column:
     return 9 * bits <= F.col(f"{x}.size") + F.col(f"{y}.size")
 
 
-def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """Stored pairs (a, b) whose sets are similar enough. ``nodes`` has one row per node, with
-    the id of a document that has its text."""
+def node_sets(docs: DataFrame, wanted: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Stored (node, shingles) of the ``wanted`` nodes. ``nodes`` has one row per node, with the id
+    of a document that has its text."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(0)):
@@ -215,13 +220,18 @@ def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
                     [pa.array([_node(s) for s in found], pa.int64()), pa.array([s.tobytes() for s in found], pa.binary())],
                     ["node", "shingles"])
 
+    # texts that share an id all come along; each finds its own node again
+    holders = wanted.distinct().join(nodes, "node").select("doc_id")
+    return stored(docs.select("doc_id", "text").join(holders, "doc_id", "left_semi").select("text")
+                  .mapInArrow(sets, "node long, shingles binary").dropDuplicates(["node"]), "shingle_sets")
+
+
+def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Stored pairs (a, b) whose sets are similar enough."""
     near = stored(pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
                   .join(nodes.alias("x"), F.col("a") == F.col("x.node")).join(nodes.alias("y"), F.col("b") == F.col("y.node"))
                   .where(_near("x", "y")).select("a", "b"), "near_pairs")
-    involved = near.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("doc_id")
-    # texts that share an id all come along; each finds its own node again
-    found = stored(docs.select("doc_id", "text").join(involved, "doc_id", "left_semi").select("text")
-                   .mapInArrow(sets, "node long, shingles binary").dropDuplicates(["node"]), "shingle_sets")
+    found = node_sets(docs, near.select(F.explode(F.array("a", "b")).alias("node")), nodes)
     both = (near.join(found.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
             .join(found.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
             .select("a", "b", "left", "right"))
@@ -246,25 +256,53 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
-def _across(key: tuple, table: pa.Table) -> pa.Table:
-    """Pairs of nodes of different components whose sketches are near enough."""
-    _, i, j = (k.as_py() for k in key)
-    block = table["block"].to_numpy()
-    node, root, size = (table[c].to_numpy() for c in ("node", "root", "size"))
+def _near_pairs(table: pa.Table, i: int, j: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of blocks ``i`` and ``j`` that are in different components and whose sketches are near
+    enough, some left rows at a time."""
+    block, root, size = (table[c].to_numpy() for c in ("block", "root", "size"))
     sketch = np.stack([table[c].to_numpy() for c in SKETCH], 1)
     left, right = np.flatnonzero(block == i), np.flatnonzero(block == j)
-    out = []
     for some in np.array_split(left, max(1, len(left) * max(1, len(right)) // 500_000)):
         bits = np.bitwise_count(sketch[some, None] ^ sketch[None, right]).sum(2, dtype=np.int32)
-        near = (9 * bits <= size[some, None] + size[None, right]) & (root[some, None] != root[None, right])
-        a, b = np.nonzero(near)
-        out.append(np.stack([node[some[a]], node[right[b]]], 1))
-    pairs = np.concatenate(out)
+        a, b = np.nonzero((9 * bits <= size[some, None] + size[None, right]) & (root[some, None] != root[None, right]))
+        yield some[a], right[b]
+
+
+def _apart(key: tuple, table: pa.Table) -> pa.Table:
+    """The members that may have a similar one in another component."""
+    signature, i, j = (k.as_py() for k in key)
+    found = np.zeros(len(table), bool)
+    for a, b in _near_pairs(table, i, j):
+        found[a] = found[b] = True
+    kept = table.select(["signature", "i", "j", "block", "node", "root"])
+    return kept.filter(pa.array(found))
+
+
+def _joining(key: tuple, table: pa.Table) -> pa.Table:
+    """Links (a, b) that join components, each of which is joined only once."""
+    _, i, j = (k.as_py() for k in key)
+    node, root = table["node"].to_numpy(), table["root"].to_numpy()
+    sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table["shingles"]]
+    of = {r: r for r in root.tolist()}
+
+    def top(r: int) -> int:
+        while of[r] != r:
+            of[r] = r = of[of[r]]
+        return r
+
+    out = []
+    for left, right in _near_pairs(table, i, j):
+        for a, b in zip(left.tolist(), right.tolist()):
+            x, y = top(int(root[a])), top(int(root[b]))
+            if x != y and _similar(sets[a], sets[b]):
+                of[x] = y
+                out.append((node[a], node[b]))
+    pairs = np.array(out, np.int64).reshape(-1, 2)
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
-def remaining_pairs(groups: DataFrame, roots: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Pairs within large groups that may still join two components."""
+def remaining_links(groups: DataFrame, roots: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Stored links within large groups that join two components."""
     members = (groups.where("signature IS NOT NULL").select("signature", F.col("b").alias("node"))
                .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     split = (members.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high"),
@@ -273,9 +311,12 @@ def remaining_pairs(groups: DataFrame, roots: DataFrame, nodes: DataFrame) -> Da
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     meets = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
                         lambda o: F.struct(F.least(o, F.col("block")).alias("i"), F.greatest(o, F.col("block")).alias("j")))
-    return (members.join(split, "signature").withColumn("block", own).withColumn("meet", F.explode(meets))
-            .join(nodes, "node").select("signature", "meet.i", "meet.j", "block", "node", "root", "size", *SKETCH)
-            .groupBy("signature", "i", "j").applyInArrow(_across, "a long, b long"))
+    place = "signature long, i int, j int, block int, node long, root long"
+    apart = stored(members.join(split, "signature").withColumn("block", own).withColumn("meet", F.explode(meets))
+                   .join(nodes, "node").select("signature", "meet.i", "meet.j", "block", "node", "root", "size", *SKETCH)
+                   .groupBy("signature", "i", "j").applyInArrow(_apart, place), "nodes_apart")
+    return stored(apart.join(nodes.drop("doc_id"), "node").join(node_sets(docs, apart.select("node"), nodes), "node")
+                  .groupBy("signature", "i", "j").applyInArrow(_joining, "a long, b long"), "joining_links")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -291,7 +332,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     groups = stored(candidate_groups(signed, common, buckets), "sketch_groups")
     links = verified(groups, nodes, docs)
     roots = components(links)
-    more = verified(remaining_pairs(groups, roots, nodes), nodes, docs)
+    more = remaining_links(groups, roots, nodes, docs)
     if not more.isEmpty():
         roots = components(links.union(more))
     placed = known.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
