@@ -7,6 +7,8 @@ down; only children of differing nodes are looked at, so an audit of sound repli
 their roots.
 
 Bytes missing at the end of a shortened file, or a file that is missing, count as differing.
+Bytes that no record accounts for, after the last one or in a file that the index lacks, are
+found by the files' lengths.
 Records with equal content are told apart by their place. An empty index has no trees and no
 differences.
 """
@@ -97,3 +99,14 @@ def corrupt_ranges(index: DataFrame, differing: DataFrame) -> DataFrame:
             .agg(F.min("offset").alias("offset"), F.max(F.col("offset") + F.col("length")).alias("end_offset"),
                  F.array_sort(F.collect_list("page_id")).alias("page_ids"))
             .drop("run"))
+
+
+def surplus_ranges(index: DataFrame, folder: str) -> DataFrame:
+    """Byte ranges of the WARC files in ``folder`` that hold no indexed record, as ``corrupt_ranges``
+    gives them, without pages. Only the files' lengths are read."""
+    known = index.groupBy("file").agg(F.max(F.col("offset") + F.col("length")).alias("end"))
+    files = (index.sparkSession.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder)
+             .select(F.element_at(F.split("path", "/"), -1).alias("file"), F.col("length").alias("end_offset")))
+    end = F.coalesce("end", F.lit(0))
+    return (files.join(known, "file", "left").where(F.col("end_offset") > end)
+            .select("file", end.alias("offset"), "end_offset", F.array().cast("array<long>").alias("page_ids")))

@@ -1,5 +1,6 @@
 """WARC files of web pages, and an index of where each record lies.
 
+Each record is a gzip member of its own, so it can be read alone by its place in the file.
 Tasks write whole files under names of their own to a folder that all executors share. The
 returned index lists the records of the attempts that succeeded. A null address or page is
 written as empty, repeated rows as records of their own.
@@ -7,6 +8,7 @@ written as empty, repeated rows as records of their own.
 
 from __future__ import annotations
 
+import gzip
 import uuid
 from collections.abc import Iterator
 
@@ -44,9 +46,9 @@ def write_pages(pages: DataFrame, folder: str) -> DataFrame:
                         store.create_dir(root, recursive=True)
                     else:
                         out.close()
-                    name, offset, ordinal = f"pages-{uuid.uuid4().hex}.warc", 0, 0
+                    name, offset, ordinal = f"pages-{uuid.uuid4().hex}.warc.gz", 0, 0
                     out = store.open_output_stream(f"{root}/{name}")
-                data = record(url or "", (html or "").encode())
+                data = gzip.compress(record(url or "", (html or "").encode()), mtime=0)
                 out.write(data)
                 rows.append((name, ordinal, offset, len(data), page_id))
                 offset, ordinal = offset + len(data), ordinal + 1

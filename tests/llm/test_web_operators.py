@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 from importlib import resources
 
 from pyspark.sql import functions as F
@@ -49,7 +50,7 @@ def test_audit_finds_the_damaged_record(spark):
     for name in {r.file for r in index.collect()}:
         with store.open_input_file(f"{root}/{name}") as file:
             data = bytearray(file.read())
-        assert data.count(b"WARC/1.1\r\n") == 301
+        assert gzip.decompress(data).count(b"WARC/1.1\r\n") == 301
         for r in bad:
             data[r.offset + 30] ^= 1
         with store.open_output_stream(f"{to}/{name}") as out:
@@ -94,3 +95,20 @@ def test_templates_reach_deep_segments_and_wide_hosts(spark):
     assert all(r.rejected == r.bad for r in judged if r.bad is not None)
     assert {r.template for r in judged} == {
         "deep/*/*/*", "deep/*/*/*/ads/*", "deep/*/*/*/news/*", "deep/*/*/*/ads/*/*/*", "wide/*/*", "wide/ca/*", "wide/ca"}
+
+
+def test_audit_finds_bytes_that_no_record_accounts_for(spark):
+    pages = spark.createDataFrame([(i, f"http://a/{i}", "text") for i in range(5)], "page_id long, url string, html string")
+    folder = new_output_dir(spark, "warc")
+    index = warc.write_pages(pages.coalesce(1), folder)
+    assert merkle_audit.surplus_ranges(index, folder).count() == 0
+    store, root = open_store(folder)
+    end = index.selectExpr("max(offset + length)").first()[0]
+    name = index.first().file
+    with store.open_input_file(f"{root}/{name}") as file:
+        data = file.read()
+    for target, more in ((name, b"appended"), ("extra.warc.gz", b"")):
+        with store.open_output_stream(f"{root}/{target}") as out:
+            out.write(data + more)
+    got = {(r.file, r.offset, r.end_offset) for r in merkle_audit.surplus_ranges(index, folder).collect()}
+    assert got == {(name, end, end + 8), ("extra.warc.gz", 0, end)}
