@@ -42,7 +42,7 @@ BAND = 1.25
 #: A group of up to so many documents is joined pair by pair at once.
 SMALL_GROUP = 24
 #: Members of a large group that one task compares with as many others.
-BLOCK_MEMBERS = 4096
+BLOCK_MEMBERS = 8192
 #: Documents that common shingles are estimated from, and how many shingles are left out at most.
 #: Both steer the work only; the result is the same for any values.
 SAMPLE_DOCS, MAX_COMMON, COMMON_SHARE = 8000, 50_000, 0.001
@@ -312,8 +312,8 @@ def remaining_links(groups: DataFrame, roots: DataFrame, nodes: DataFrame, docs:
     meets = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1),
                         lambda o: F.struct(F.least(o, F.col("block")).alias("i"), F.greatest(o, F.col("block")).alias("j")))
     place = "signature long, i int, j int, block int, node long, root long"
-    apart = stored(members.join(split, "signature").withColumn("block", own).withColumn("meet", F.explode(meets))
-                   .join(nodes, "node").select("signature", "meet.i", "meet.j", "block", "node", "root", "size", *SKETCH)
+    apart = stored(members.join(split, "signature").join(nodes, "node")
+                   .withColumn("block", own).withColumn("meet", F.explode(meets)).select("signature", "meet.i", "meet.j", "block", "node", "root", "size", *SKETCH)
                    .groupBy("signature", "i", "j").applyInArrow(_apart, place), "nodes_apart")
     return stored(apart.join(nodes.drop("doc_id"), "node").join(node_sets(docs, apart.select("node"), nodes), "node")
                   .groupBy("signature", "i", "j").applyInArrow(_joining, "a long, b long"), "joining_links")

@@ -47,7 +47,7 @@ def write_pages(pages: DataFrame, folder: str) -> DataFrame:
                     else:
                         out.close()
                     name, offset, ordinal = f"pages-{uuid.uuid4().hex}.warc.gz", 0, 0
-                    out = store.open_output_stream(f"{root}/{name}")
+                    out = store.open_output_stream(f"{root}/{name}", compression=None)
                 data = gzip.compress(record(url or "", (html or "").encode()), mtime=0)
                 out.write(data)
                 rows.append((name, ordinal, offset, len(data), page_id))

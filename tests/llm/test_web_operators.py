@@ -53,7 +53,7 @@ def test_audit_finds_the_damaged_record(spark):
         assert gzip.decompress(data).count(b"WARC/1.1\r\n") == 301
         for r in bad:
             data[r.offset + 30] ^= 1
-        with store.open_output_stream(f"{to}/{name}") as out:
+        with store.open_output_stream(f"{to}/{name}", compression=None) as out:
             out.write(bytes(data))
     levels = merkle_audit.levels_above(index)
     assert levels == 2
@@ -108,7 +108,7 @@ def test_audit_finds_bytes_that_no_record_accounts_for(spark):
     with store.open_input_file(f"{root}/{name}") as file:
         data = file.read()
     for target, more in ((name, b"appended"), ("extra.warc.gz", b"")):
-        with store.open_output_stream(f"{root}/{target}") as out:
+        with store.open_output_stream(f"{root}/{target}", compression=None) as out:
             out.write(data + more)
     got = {(r.file, r.offset, r.end_offset) for r in merkle_audit.surplus_ranges(index, folder).collect()}
     assert got == {(name, end, end + 8), ("extra.warc.gz", 0, end)}
