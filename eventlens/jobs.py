@@ -425,6 +425,7 @@ SHARED_REPORTS = (
 WHOLE_REPORTS = (
     "item_performance", "validate_events", "purchase_consistency_check", "bag_key_profile",
     "strict_param_conflicts", "export_file_manifest", "late_event_report", "schema_drift_check",
+    "last_nondirect_attribution", "broken_slice_search", "visitor_retention",
 )
 REPORTS_AT_ONCE = 6
 
