@@ -111,13 +111,15 @@ def _words(shingles: np.ndarray, band: int, words: int, kind: int, empty: bool =
 
 
 def signatures(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """Sets that link have a signature in common."""
+    """Sets that link have a signature in common, not counting the lowest bit. That bit is set in
+    the band of the set's own size, and sets that link meet where it is set for one of them."""
     if not len(shingles):
         return shingles
     at = np.minimum(np.searchsorted(common, shingles), max(0, len(common) - 1))
     rare = shingles[common[at] != shingles] if len(common) else shingles
-    out, own = [], int(math.log(len(shingles)) / math.log(BAND) + 1e-9)
+    signed, own = [], int(math.log(len(shingles)) / math.log(BAND) + 1e-9)
     for band in (own, own + 1):  # a similar larger set is in the next band at most
+        out = []
         most = int(2 * BAND ** (band + 1) / 9 + 1e-6)  # shingles that similar sets of the band can differ in
         if not most:
             continue
@@ -127,7 +129,8 @@ def signatures(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
             out.append(_words(shingles, band, words, 1))
             if len(out[-1]) <= most:
                 out.append(_words(shingles, band, words, 2, empty=True))
-    return np.concatenate(out) if out else shingles[:0]
+        signed.append(np.concatenate(out) >> np.uint64(1) << np.uint64(1) | np.uint64(band == own))
+    return np.concatenate(signed) if signed else shingles[:0]
 
 
 def candidate_groups(docs: DataFrame, common: np.ndarray, buckets: int) -> DataFrame:
@@ -142,7 +145,7 @@ def candidate_groups(docs: DataFrame, common: np.ndarray, buckets: int) -> DataF
                         found[node] = signatures(s, common)
             signed = np.concatenate([*found.values(), np.zeros(0, np.uint64)])
             nodes = np.repeat(np.array(list(found), np.int64), [len(x) for x in found.values()])
-            bucket = (signed % np.uint64(buckets)).astype(np.int32)
+            bucket = ((signed >> np.uint64(1)) % np.uint64(buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
             signed, nodes, bucket = signed[order], nodes[order], bucket[order]
             cuts = np.searchsorted(bucket, np.arange(buckets + 1)).tolist()
@@ -161,23 +164,26 @@ def _group(table: pa.Table) -> pa.Table:
     nodes = np.frombuffer(b"".join(table["nodes"].to_pylist()), np.int64)
     order = np.argsort(signed, kind="stable")
     signed, nodes = signed[order], nodes[order]
+    own, signed = (signed & np.uint64(1)).astype(bool), signed >> np.uint64(1)
     same = signed[1:] == signed[:-1]
     shared = np.append(same, False) | np.append(False, same)
-    signed, nodes = signed[shared], nodes[shared]
+    signed, nodes, own = signed[shared], nodes[shared], own[shared]
     order = np.lexsort((nodes, signed))
-    signed, nodes = signed[order], nodes[order]
+    signed, nodes, own = signed[order], nodes[order], own[order]
     first = np.append(True, (signed[1:] != signed[:-1]) | (nodes[1:] != nodes[:-1]))[:len(signed)]
-    signed, nodes = signed[first], nodes[first]
+    signed, nodes, own = signed[first], nodes[first], own[first]
     heads = np.flatnonzero(np.append(True, signed[1:] != signed[:-1])[:len(signed)])
     sizes = np.diff(np.append(heads, len(signed)))
     pairs = []
     for size in range(2, SMALL_GROUP + 1):
-        members = nodes[heads[sizes == size][:, None] + np.arange(size)]
-        a, b = np.triu_indices(size, 1)
-        pairs.append(np.stack([members[:, a].ravel(), members[:, b].ravel()], 1))
+        members = heads[sizes == size][:, None] + np.arange(size)
+        a, b = (members[:, x].ravel() for x in np.triu_indices(size, 1))
+        met = own[a] | own[b]  # two smaller sets meet in the band of their own size
+        pairs.append(np.stack([nodes[a[met]], nodes[b[met]]], 1))
     small = np.unique(np.concatenate(pairs), axis=0)
-    large = np.repeat(sizes > SMALL_GROUP, sizes)
-    signed, nodes, sizes = signed[large], nodes[large], sizes[sizes > SMALL_GROUP]
+    owned = np.bincount(np.repeat(np.arange(len(sizes)), sizes), own, len(sizes)) > 0
+    large = (sizes > SMALL_GROUP) & owned
+    signed, nodes, sizes = (*(x[np.repeat(large, sizes)] for x in (signed, nodes)), sizes[large])
     # the member that is in most large groups is the likeliest to resemble the others
     _, kind, times = np.unique(nodes, return_inverse=True, return_counts=True)
     group = np.repeat(np.arange(len(sizes)), sizes)

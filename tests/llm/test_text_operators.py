@@ -194,7 +194,9 @@ def test_sketches_never_lose_a_similar_pair():
         b = a[rng.permutation(len(a))[rng.integers(0, drop + 1):]]
         b = np.unique(b)
         if len(b) * 100 >= 80 * len(a) and len(a) != len(b):
-            assert np.isin(parity_join.signatures(a, common), parity_join.signatures(b, common)).any()
+            x, y = parity_join.signatures(a, common), parity_join.signatures(b, common)
+            _, i, j = np.intersect1d(x >> np.uint64(1), y >> np.uint64(1), return_indices=True)
+            assert ((x[i] | y[j]) & np.uint64(1)).any()  # they meet in the band of one's own size
 
 
 def test_phrases_match_brute_force(spark):
