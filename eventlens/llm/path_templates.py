@@ -1,7 +1,7 @@
 """URL filters: host and path rules, and a tree of path templates judged by labelled purity.
 
-The template tree has one root per host. Going down segment by segment to the end of every
-path, segments that look like ids become the wildcard ``*``. Named branches whose labels do not
+The template tree has one root per host. Going down from branching to branching to the end of
+every path, segments that look like ids become the wildcard ``*``, and so do those that all paths share. Named branches whose labels do not
 differ statistically from the rest of their node are merged into the wildcard too, however many
 or few branches the node has. A template's share of blocked labels is smoothed towards its host's, and
 that towards the share of all labels; above one half the template is rejected.
@@ -47,22 +47,34 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def _shape(path: Column) -> Column:
-    """``path`` without empty segments, those with a digit or over 40 characters as ``*``."""
+    """``path`` without empty segments, those with a digit as ``*``."""
     parts = F.filter(F.split(path, "/"), lambda s: s != "")
-    return F.concat_ws("/", F.transform(
-        parts, lambda s: F.when(s.rlike("[0-9]") | (F.length(s) > 40), F.lit("*")).otherwise(s)))
+    return F.concat_ws("/", F.transform(parts, lambda s: F.when(s.rlike("[0-9]"), F.lit("*")).otherwise(s)))
+
+
+def _to_next_branching(tree: DataFrame) -> DataFrame:
+    """``tree`` (node, rest) with every node moved past the segments that all its paths begin with.
+
+    These tell no labels apart, so each becomes ``*``, and a long shared path takes one round."""
+    ends = tree.groupBy("node").agg(F.min("rest").alias("low"), F.max("rest").alias("high"))
+    differs = F.array_position(F.zip_with("low", "high", lambda x, y: ~x.eqNullSafe(y)), True)
+    ends = ends.select("node", F.when(differs == 0, F.size("low")).otherwise(differs - 1).cast("int").alias("shared"))
+    return tree.join(ends, "node").select(
+        *(c for c in tree.columns if c not in ("node", "rest")),
+        F.concat("node", F.repeat(F.lit("/*"), F.col("shared"))).alias("node"),
+        F.slice("rest", F.col("shared") + 1, F.size("rest")).alias("rest"))
 
 
 def _templates(paths: DataFrame) -> DataFrame:
     """``paths`` (host, _t_shape, known, bad) plus ``template``.
 
-    Each round goes down one segment. It leaves out nodes where no branch can stand apart any
+    Each round goes down to the next branching. It leaves out nodes where no branch can stand apart any
     more: those with one path only, or with labels of one kind; all that is below them is ``*``."""
     tree = paths.select("*", F.col("host").alias("node"),
                         F.filter(F.split("_t_shape", "/"), lambda s: s != "").alias("rest"))
     done = []
     while True:
-        tree = tree.withColumn("step", F.get("rest", F.lit(0)))
+        tree = _to_next_branching(tree).withColumn("step", F.get("rest", F.lit(0)))
         branches = tree.groupBy("node", "step").agg(
             F.count(F.lit(1)).alias("paths"), F.sum("known").alias("k"), F.sum("bad").alias("b"))
         nodes = branches.groupBy("node").agg(
@@ -92,11 +104,11 @@ def _templates(paths: DataFrame) -> DataFrame:
 def judge(pages: DataFrame, blocked: Column) -> DataFrame:
     """``pages`` (with host and path) plus ``template`` and ``rejected``.
 
-    ``blocked`` is true or false where a page is labelled, null elsewhere. Columns that begin
-    with ``_t_`` are reserved for the work."""
-    pages = pages.select("*", _shape(F.col("path")).alias("_t_shape"))
+    ``blocked`` is true or false where a page is labelled, null elsewhere. Earlier columns named
+    ``template`` and ``rejected`` are replaced; those that begin with ``_t_`` are reserved for the work."""
+    pages = pages.select("*", _shape(F.col("path")).alias("_t_shape"), blocked.alias("_t_blocked")).drop("template", "rejected")
     counted = stored(pages.groupBy("host", "_t_shape").agg(
-        F.count(blocked).alias("known"), F.count(F.when(blocked, 1)).alias("bad")), "url_paths")
+        F.count("_t_blocked").alias("known"), F.count_if("_t_blocked").alias("bad")), "url_paths")
     total = counted.agg(F.sum("bad").alias("all_bad"), F.sum("known").alias("all_known"))
     prior = F.coalesce(F.col("all_bad") / F.nullif(F.col("all_known"), F.lit(0)), F.lit(0.0))
     by_host = counted.groupBy("host").agg(F.sum("bad").alias("hb"), F.sum("known").alias("hk"))
@@ -109,4 +121,4 @@ def judge(pages: DataFrame, blocked: Column) -> DataFrame:
                       .alias("rejected")))
     verdicts = tree.join(purity, "template").select("host", "_t_shape", "template", "rejected")
     return pages.join(verdicts, ["host", "_t_shape"], "left").select(
-        *(c for c in pages.columns if c != "_t_shape"), "template", "rejected")
+        *(c for c in pages.columns if not c.startswith("_t_")), "template", "rejected")
