@@ -231,7 +231,7 @@ def learn_from_labels(statistics: DataFrame, labels: DataFrame,
 
 def keep_clean(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     """The rows of ``docs`` that neither the base rules nor ``rules`` reject, unchanged."""
-    own = "_text_statistics"
-    values = [F.col(f"{own}.{name}") for name in STATISTICS]
+    values = [F.col(f"statistics.{name}") for name in STATISTICS]
     failed = base_failed(values[0], values[STATISTICS.index("n_repeat_words")])
-    return docs.withColumn(own, text_statistics("text")).where(~failed & verdict(rules, rates(*values))).drop(own)
+    judged = docs.select(F.struct("*").alias("doc"), text_statistics("text").alias("statistics"))
+    return judged.where(~failed & verdict(rules, rates(*values))).select("doc.*")

@@ -110,16 +110,22 @@ def _ends_in_letter(word: str) -> bool:
 
 
 class WordIds:
-    """Ids of whole texts. Tokens never cross a space or line break, so each distinct word
-    goes to the tokenizer once and its ids are remembered."""
+    """Ids of whole texts. Where the tokenizer lower-cases words and drops the blanks between
+    them, each distinct word goes to it once and its ids are remembered; else whole texts do."""
 
     def __init__(self, tokenizer_json: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        one, comma, two, stop, three = self._ids(["one", ",", "two", ".", "three"])
+        self.by_word = self._ids(["One, two.\nThree"]) == [one + comma + two + stop + three]
         self.remembered: dict[str, bytes] = {}
         self.bare: dict[str, bytes] = {}
 
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [np.array(coded.ids, self.type).tobytes()
+                for coded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def _learn(self, words: list[str]) -> None:
         """Remembers the ids of new words. The tokenizer lower-cases and parts letters from
         punctuation, so it sees the bare word only if that is new as well."""
@@ -133,8 +139,7 @@ class WordIds:
         new = list({p for pair in parts for p in pair}.difference(self.bare))
         for i in range(0, len(new), 10_000):
             some = new[i:i + 10_000]
-            for part, coded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.bare[part] = np.array(coded.ids, self.type).tobytes()
+            self.bare.update(zip(some, self._ids(some)))
         for word, (core, tail) in zip(words, parts):
             self.remembered[word] = self.bare[core] + self.bare[tail]
         if len(self.bare) > MAX_REMEMBERED:
@@ -142,6 +147,8 @@ class WordIds:
                 del self.bare[part]
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        if not self.by_word:
+            return self._ids(texts)
         words = [t.replace("\n", " ").split(" ") for t in texts]
         new = list(set().union(*words).difference(self.remembered))
         self._learn(new)
