@@ -1,7 +1,7 @@
 """Licence scan by canonical digests.
 
 A text is brought into a canonical form: lower case, without copyright lines and the holder's name
-in the usual clauses, with equivalent spellings made one and with punctuation and white space reduced to single blanks. Its digest
+in the usual clauses, with equivalent spellings and notices made one and with punctuation and white space reduced to single blanks. Its digest
 is then looked up, by an equality join, among those of known licence texts. Whole documents
 and each of their lines are looked up, so a notice inside a longer document is found as well. The folder ``licences`` holds whole licence texts, one file
 for each SPDX identifier; they are looked up in all the forms in which they are usually found.
@@ -25,15 +25,45 @@ EQUIVALENT = {"licence": "license", "licenced": "licensed", "sub license": "subl
 #: Clauses that name the holder, in words between single blanks.
 HOLDER = r"( neither the names? of| software is provided by| in no event shall) .{1,200}? (nor the names? of |as is |be liable )"
 
+#: What licences are called in notices, by SPDX identifier.
+NAMES = {
+    "MIT": ["MIT License", "MIT"],
+    "ISC": ["ISC License", "ISC"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache 2.0", "Apache License v2.0"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License"],
+    "MPL-2.0": ["Mozilla Public License, Version 2.0", "Mozilla Public License 2.0", "MPL 2.0"],
+    "EPL-2.0": ["Eclipse Public License, Version 2.0", "Eclipse Public License 2.0", "EPL 2.0"],
+    "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal", "Creative Commons CC0 1.0 Universal"],
+}
+GNU = {"GPL": ("General", ["2", "3"]), "LGPL": ("Lesser General", ["2.1", "3"]), "AGPL": ("Affero General", ["3"])}
+COMMONS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+COMMONS_TERMS = ["BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"]
+def notices() -> list[tuple[str, str]]:
+    """(licence, notice): short sentences that say that a licence applies, under each of its names."""
+    names = {licence: list(found) for licence, found in NAMES.items()}
+    for short, (kind, versions) in GNU.items():
+        for v in versions:
+            titles = [f"GNU {kind} Public License", f"GNU {short}", short]
+            names[f"{short}-{v if '.' in v else v + '.0'}-only"] = [
+                f"{title}{before}{v}{zero}" for title in titles for before in (" version ", " v", " ")
+                for zero in ([""] if "." in v else ["", ".0"])] + [f"{short}v{v}"]
+    for terms in COMMONS_TERMS:
+        title = "-".join(COMMONS[t] for t in terms.split("-"))
+        for v in ("3.0", "4.0"):
+            names[f"CC-{terms}-{v}"] = [f"{name} {v}{end}" for name in (f"CC {terms}", f"Creative Commons {title}", f"Creative Commons {terms}")
+                                        for end in ("", " License", " International", " International License")]
+    return [(licence, f"{start} {name}{end}") for licence, found in names.items() for name in found
+            for start in ("Licensed under", "SPDX-License-Identifier:", "License:") for end in ("", " License")]
+
+
+#: What notices say before a licence's name, in words between single blanks.
+NOTICE = (r"^ (this (\p{L}+ ){1,3}is )?(made )?(licensed|released|distributed|published|available|provided) under "
+          r"(the terms of )?(the |an? )?")
+
 #: Notices and short licence texts by SPDX identifier.
 KNOWN = [
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    *notices(),
     ("MIT", """MIT License
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
 The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
@@ -86,6 +116,7 @@ def canonical(text: Column) -> Column:
     out = F.concat(F.lit(" "), F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
     for other, usual in EQUIVALENT.items():
         out = F.replace(out, F.lit(f" {other} "), F.lit(f" {usual} "))
+    out = F.regexp_replace(out, NOTICE, " licensed under ")
     # every licence with such clauses speaks of liability, so other texts are spared the search
     return F.trim(F.when(F.contains(F.lower(text), F.lit("liable")), F.regexp_replace(out, HOLDER, "$1 $2")).otherwise(out))
 

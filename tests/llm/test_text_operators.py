@@ -119,6 +119,14 @@ def test_words_keep_their_ids_when_letters_end_in_marks():
         assert np.frombuffer(ids, coder.type).tolist() == coder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_texts_stay_whole_for_tokenizers_that_join_words():
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as f:
+        coder = token_shards.WordIds(f.read())
+    texts = [t or "" for t in ODD] + ["One, two.\nThree  four"]
+    want = [coder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(ids, coder.type).tolist() for ids in coder.encode(texts)] == want
+
+
 def test_network_learns_marks_and_repeats():
     texts = [sentence(i) for i in range(150)] + [sentence(i).replace(" ", "$$ ") for i in range(150, 220)]
     texts += [" ".join([sentence(i, 1)] * 40) for i in range(220, 290)]

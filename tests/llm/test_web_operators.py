@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventlens.llm import licence_digests, merkle_audit, path_templates, warc
 from eventlens.llm.token_shards import open_store
-from eventlens.sources.tables import new_output_dir
+from eventlens.sources.tables import new_output_dir, stored
 
 
 def test_licences_are_found_in_any_spelling(spark):
@@ -38,6 +38,17 @@ def test_whole_licences_are_found_in_their_usual_forms(spark):
     assert got == {0: ["Apache-2.0"], 1: ["Apache-2.0"], 2: ["Apache-2.0"], 3: ["BSD-3-Clause"], 4: ["MIT"], 5: ["GPL-2.0-only"]}
 
 
+def test_notices_are_found_by_name_and_phrase(spark):
+    lines = {"This library is distributed under the terms of the GNU Lesser General Public License, v2.1.": ["LGPL-2.1-only"],
+             "This article is published under a Creative Commons Attribution-ShareAlike 4.0 International licence": ["CC-BY-SA-4.0"],
+             "// SPDX-License-Identifier: EPL-2.0": ["EPL-2.0"], "Provided under the 3-clause BSD license": ["BSD-3-Clause"],
+             "This work is licensed under GPLv3": ["GPL-3.0-only"], "The work is about the GPLv3": None, "MIT": None}
+    docs = spark.createDataFrame([(i, f"Some text.\n{line}\nMore.") for i, line in enumerate(lines)], "doc_id long, text string")
+    known = spark.createDataFrame(licence_digests.notices(), "licence string, text string")
+    got = {r.doc_id: r.licences for r in licence_digests.find_licences(docs, known).collect()}
+    assert [got.get(i) for i in range(len(lines))] == list(lines.values())
+
+
 def test_audit_finds_the_damaged_record(spark):
     pages = spark.createDataFrame([(i, None if i == 3 else f"http://a/{i}", "é" * i) for i in range(300)] + [(5, "x", None)],
                                   "page_id long, url string, html string").coalesce(1)
@@ -112,3 +123,16 @@ def test_audit_finds_bytes_that_no_record_accounts_for(spark):
             out.write(data + more)
     got = {(r.file, r.offset, r.end_offset) for r in merkle_audit.surplus_ranges(index, folder).collect()}
     assert got == {(name, end, end + 8), ("extra.warc.gz", 0, end)}
+
+
+def test_long_shared_paths_take_few_rounds(spark, monkeypatch):
+    tables = []
+    monkeypatch.setattr(path_templates, "stored", lambda df, job: tables.append(job) or stored(df, job))
+    shared = "/x" * 25
+    rows = [("deep", f"{shared}/{kind}/{i}", kind == "ads", "old", None) for i in range(20) for kind in ("ads", "news")]
+    pages = spark.createDataFrame(rows, "host string, path string, bad boolean, template string, rejected boolean")
+    judged = path_templates.judge(pages, F.col("bad"))
+    assert judged.columns == ["host", "path", "bad", "template", "rejected"]
+    assert {(r.bad, r.template, r.rejected) for r in judged.collect()} == {
+        (bad, "deep" + "/*" * 25 + f"/{kind}/*", bad) for bad, kind in ((True, "ads"), (False, "news"))}
+    assert len(tables) <= 4
