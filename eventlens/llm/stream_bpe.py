@@ -20,6 +20,7 @@ import codecs
 import heapq
 import json
 import re
+import string
 from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -34,7 +35,7 @@ from tokenizers import Tokenizer
 from eventlens.llm.words import text_groups
 
 #: Words whose ids a Python worker remembers, and how long such a word is at most.
-MAX_REMEMBERED, MAX_REMEMBERED_CHARS = 100_000, 48
+MAX_REMEMBERED, MAX_REMEMBERED_CHARS = 300_000, 48
 #: New words that go to the pre-tokenizer together.
 WORDS_AT_ONCE = 20_000
 #: Least number of bytes that the window moves on by.
@@ -234,6 +235,8 @@ class StreamCodec:
         self.marks = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")")
         self.decoder = Decoder({i: t for t, i in (model["vocab"] | self.added).items()}, spec["decoder"] is not None)
         self.words_apart = self._pieces("a b\nc") == [p for w in "abc" for p in self._pieces(w)]
+        letters = string.ascii_letters + string.ascii_lowercase
+        self.letters_whole = self._pieces(letters) == [letters.lower()]  # such words need no splitting
         self.remembered = {mark: array("i", [i]).tobytes() for mark, i in self.added.items()}
 
     def _split(self, text: str) -> list[tuple[str, tuple[int, int]]]:
@@ -247,6 +250,8 @@ class StreamCodec:
 
     def _learn(self, words: list[str]) -> None:
         """Remembers the ids of new words, which are split together if that keeps them apart."""
+        plain = {w: w.lower() for w in words if self.letters_whole and w.isascii() and w.isalpha()}
+        words = [w for w in words if w not in plain]
         usual = [w for w in words if self.words_apart and w.isprintable()]
         normal = self._normal(" ".join(usual))
         lengths = [len(w) for w in normal.split(" ")]
@@ -257,13 +262,14 @@ class StreamCodec:
         for piece, (start, _) in self._split(normal) if usual else ():
             pieces[usual[owner[start]]].append(piece)
         pieces |= {w: self._pieces(w) for w in words if w not in pieces}
-        distinct = set().union(*pieces.values())
+        distinct = set(plain.values()).union(*pieces.values())
         short = [p for p in distinct if len(p) <= MAX_REMEMBERED_CHARS]
         coded = dict(zip(short, self.merger.words(short)))
         for piece in distinct.difference(short):
             coded[piece] = array("i", self.merger.stream([piece])).tobytes()
+        self.remembered.update((w, coded[p]) for w, p in plain.items())
         for word, found in pieces.items():
-            self.remembered[word] = b"".join([coded[p] for p in found])
+            self.remembered[word] = coded[found[0]] if len(found) == 1 else b"".join([coded[p] for p in found])
 
     def _words(self, text: str) -> list[str]:
         parts = self.marks.split(text) if any(mark in text for mark in self.added) else [text]
