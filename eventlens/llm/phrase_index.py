@@ -9,7 +9,7 @@ window. ``find_near`` relaxes this to terms that stand close together in any ord
 Everything is DataFrame operations. The index is a stored table, so lost executors repeat
 single tasks, and only rare terms' postings are ever joined, so frequent words cost no more
 than their storage. Null texts have no words; an item without words is never found. Rows of
-``documents`` that share an id count as one document that has the words of each.
+``documents`` that share an id, or have none, count as one document that has the words and hits of each.
 """
 
 from __future__ import annotations
@@ -86,10 +86,13 @@ def find_phrases(docs: DataFrame, index: DataFrame, wins: DataFrame) -> DataFram
         "maybe", lambda m: F.slice(w, m["begin"] + 1, F.size(m["terms"])) == m["terms"])))
     hit = F.array_distinct(F.flatten(F.transform(
         "found", lambda m: F.sequence(m["begin"], m["begin"] + F.size(m["terms"]) - 1))))
-    return (docs.select("doc_id", "text").join(maybe, "doc_id")
+    maybe = maybe.withColumnRenamed("doc_id", "maybe_id")
+    return (docs.select("doc_id", "text").join(maybe, F.col("doc_id").eqNullSafe(F.col("maybe_id")))
             .select("doc_id", found.alias("found"))
             .where(F.size("found") > 0)
-            .select("doc_id", F.size(hit).cast("long").alias("n_hit"), F.array_distinct("found.item_id").alias("item_ids")))
+            .select("doc_id", F.size(hit).cast("long").alias("n_hit"), F.col("found.item_id").alias("item_ids"))
+            .groupBy("doc_id").agg(F.sum("n_hit").alias("n_hit"),
+                                   F.array_distinct(F.flatten(F.collect_list("item_ids"))).alias("item_ids")))
 
 
 def find_near(index: DataFrame, wins: DataFrame, span: int, terms: int = 3) -> DataFrame:
@@ -109,7 +112,7 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     wins = stored(windows(items), "benchmark_windows")
     index = build_index(docs, wins.select(F.explode("terms").alias("term")))
     sizes = index.where("term = ''").groupBy("doc_id").agg(F.sum("position").alias("n_words"))
-    found = find_phrases(docs, index, wins)
-    return (sizes.join(found, "doc_id", "left")
+    found = find_phrases(docs, index, wins).withColumnRenamed("doc_id", "found_id")
+    return (sizes.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
                     F.coalesce("item_ids", F.array().cast("array<long>")).alias("item_ids")))

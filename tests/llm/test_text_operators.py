@@ -223,6 +223,15 @@ def test_phrases_match_brute_force(spark):
     assert {(n, 7), (n + 1, 7), (n + 3, 8)} <= near
 
 
+def test_rows_that_share_an_id_or_have_none_are_one_document(spark):
+    item = sentence(20, 12)
+    docs = spark.createDataFrame([(1, f"a {item}"), (1, f"{item} b c"), (1, "clean"), (None, f"x {item}"), (None, None), (2, item[:9])],
+                                 "doc_id long, text string")
+    found = phrase_index.contamination(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    got = {r.doc_id: (r.n_words, r.n_hit, r.item_ids) for r in found}
+    assert len(found) == 3 and got[1] == (28, 24, [7]) and got[None] == (13, 12, [7]) and got[2][1:] == (0, [])
+
+
 def test_chat_masks_cover_assistant_texts_only(spark):
     said = "</s>[INST] ok [/INST] <|end|> <\\|end|>"
     rows = [(1, 0, "user", said), (1, 1, "assistant", said), (1, 2, "assistant", None), (1, 3, "assistant", "\n\nHé 中"),
