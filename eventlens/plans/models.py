@@ -126,7 +126,8 @@ def removal_effects(steps: DataFrame) -> DataFrame:
         converting = found.loc[found["dst"].eq(CONVERSION), "n"].sum() / found.loc[found["src"].eq(START), "n"].sum()
         left = conversion_without(found, channels)
         effect = 1 - left / converting if converting else np.zeros(len(channels))
-        return pd.DataFrame({"channel": channels, "removal_effect": effect})
+        names = pd.Series(channels, dtype=object)  # text also where a task has no channel
+        return pd.DataFrame({"channel": names, "removal_effect": effect})
 
     dealt = steps.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
     return dealt.groupBy("task").applyInPandas(solve, "channel string, removal_effect double")

@@ -103,6 +103,12 @@ def test_attribution_sums_to_all_conversions(spark, sf_dir, events):
     assert all(r.removal_effect >= -1e-9 for r in out)
 
 
+def test_removal_effects_with_fewer_channels_than_tasks(spark):
+    steps = spark.createDataFrame([(models.START, "a", 4), ("a", models.CONVERSION, 1), ("a", models.NULL, 3)],
+                                  "src string, dst string, n long")
+    assert [tuple(r) for r in models.removal_effects(steps).collect()] == [("a", 1.0)]
+
+
 def test_forecast_alerts_are_outside_the_band(spark, sf_dir):
     for r in jobs.session_forecast_alerts(spark, sf_dir).collect():
         assert r.sessions > r.upper or r.sessions < r.lower
