@@ -266,7 +266,8 @@ def _near_pairs(table: pa.Table, i: int, j: int) -> Iterator[tuple[np.ndarray, n
     """Rows of blocks ``i`` and ``j`` that are in different components and whose sketches are near
     enough, some left rows at a time."""
     block, root, size = (table[c].to_numpy() for c in ("block", "root", "size"))
-    sketch = np.stack([table[c].to_numpy() for c in SKETCH], 1)
+    # unsigned, since numpy counts the bits of a negative number's absolute value
+    sketch = np.stack([table[c].to_numpy() for c in SKETCH], 1).view(np.uint64)
     left, right = np.flatnonzero(block == i), np.flatnonzero(block == j)
     for some in np.array_split(left, max(1, len(left) * max(1, len(right)) // 500_000)):
         bits = np.bitwise_count(sketch[some, None] ^ sketch[None, right]).sum(2, dtype=np.int32)

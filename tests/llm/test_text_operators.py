@@ -207,6 +207,14 @@ def test_sketches_never_lose_a_similar_pair():
             assert ((x[i] | y[j]) & np.uint64(1)).any()  # they meet in the band of one's own size
 
 
+def test_sketches_of_a_large_group_differ_in_few_bits_whatever_their_sign():
+    for x in (0, 5, -7, -1):
+        y = x ^ (1 - (1 << 63))  # two bits apart, the sign among them
+        table = pa.table({"block": [0, 0], "root": [1, 2], "size": [9, 9],
+                          **{c: pa.array([x, y] if c == "s0" else [3, 3], pa.int64()) for c in parity_join.SKETCH}})
+        assert {(int(a), int(b)) for left, right in parity_join._near_pairs(table, 0, 0) for a, b in zip(left, right)} == {(0, 1), (1, 0)}
+
+
 def test_phrases_match_brute_force(spark):
     item, short = sentence(20, 30), "Only four words here"
     texts = [*ODD, f"{sentence(21)} {item.upper()} end", " ".join(item.split()[3:13]), " ".join(item.split()[3:12]),
