@@ -43,9 +43,10 @@ BAND = 1.25
 SMALL_GROUP = 24
 #: Members of a large group that one task compares with as many others.
 BLOCK_MEMBERS = 8192
-#: Documents that common shingles are estimated from, and how many shingles are left out at most.
-#: Both steer the work only; the result is the same for any values.
-SAMPLE_DOCS, MAX_COMMON, COMMON_SHARE = 8000, 50_000, 0.001
+#: Shingles are counted in so many bins, which are added up in parts. Those of a bin are common if
+#: they stand in this share of the documents, beyond what two average bins hold. All this steers
+#: the work only; the result is the same for any values.
+BINS, BIN_PARTS, COMMON_SHARE = 1 << 20, 1 << 8, 0.001
 SKETCH = [f"s{i}" for i in range(8)]
 
 
@@ -80,20 +81,34 @@ def profiles(docs: DataFrame) -> DataFrame:
     return stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_profiles, schema), "shingle_profiles")
 
 
-def common_shingles(docs: DataFrame, count: int) -> np.ndarray:
-    """Sorted hashes of shingles that stand in many of the sampled documents."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def common_bins(docs: DataFrame, least: float) -> np.ndarray:
+    """For each bin of shingles, whether they stand in ``docs`` at least ``least`` times in all.
+
+    Every text is counted. A task sends one count per bin, whatever the number of its texts."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(BINS, np.uint32)
         for batch in batches:
             for block in blocks(batch.column(0)):
-                found = list(shingle_sets(block, WORDS))
-                yield pa.RecordBatch.from_arrays([_long(np.concatenate(found))], ["shingle"])
+                counts += np.bincount(_bins(np.concatenate(list(shingle_sets(block, WORDS)))), minlength=BINS).astype(np.uint32)
+        parts = counts.reshape(BIN_PARTS, -1)
+        yield pa.RecordBatch.from_arrays([pa.array(range(BIN_PARTS), pa.int32()), pa.array([x.tobytes() for x in parts], pa.binary())],
+                                         ["part", "counts"])
+
+    def add(key: tuple, table: pa.Table) -> pa.Table:
+        total = np.zeros(BINS // BIN_PARTS, np.int64)
+        for counts in table["counts"]:
+            total += np.frombuffer(counts.as_buffer(), np.uint32)
+        return pa.table({"bin": np.flatnonzero(total >= least) + key[0].as_py() * len(total)})
+
+    found = (docs.select("text").mapInArrow(count, "part int, counts binary")
+             .groupBy("part").applyInArrow(add, "bin long").toArrow())
+    common = np.zeros(BINS, bool)
+    common[found["bin"].to_numpy()] = True
+    return common
+
 
-    every = max(1, count // SAMPLE_DOCS)
-    least = max(8, int(min(count, SAMPLE_DOCS) * COMMON_SHARE))
-    top = (docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).select("text").mapInArrow(run, "shingle long")
-           .groupBy("shingle").count().where(F.col("count") >= least)
-           .orderBy(F.desc("count"), "shingle").limit(MAX_COMMON).toArrow())
-    return np.sort(top["shingle"].to_numpy().view(np.uint64))
+def _bins(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(BINS)).astype(np.int64)
 
 
 def _words(shingles: np.ndarray, band: int, words: int, kind: int, empty: bool = False) -> np.ndarray:
@@ -142,7 +157,7 @@ def candidate_groups(docs: DataFrame, common: np.ndarray, buckets: int) -> DataF
             for block in blocks(batch.column(0)):
                 for s in shingle_sets(block, WORDS):
                     if (node := _node(s)) not in found:
-                        found[node] = signatures(s, common)
+                        found[node] = signatures(s, s[common[_bins(s)]])
             signed = np.concatenate([*found.values(), np.zeros(0, np.uint64)])
             nodes = np.repeat(np.array(list(found), np.int64), [len(x) for x in found.values()])
             bucket = ((signed >> np.uint64(1)) % np.uint64(buckets)).astype(np.int32)
@@ -333,7 +348,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     known = profiles(docs)
     nodes = stored(known.where("size > 0").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ["size", *SKETCH])), "shingle_nodes")
-    common = common_shingles(docs, known.count())
+    count, shingles = known.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
+    common = common_bins(docs, max(8, COMMON_SHARE * count) + 2 * shingles / BINS)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     signed = docs.join(nodes.select("doc_id"), "doc_id", "left_semi").select("text")
     groups = stored(candidate_groups(signed, common, buckets), "sketch_groups")

@@ -181,6 +181,15 @@ def test_near_duplicates_match_brute_force(spark):
     assert parity_join.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_common_shingles_are_counted_in_every_text(spark):
+    line = sentence(700, 12)
+    docs = with_ids(spark, [f"{line} {sentence(710 + i, 30)}" for i in range(40)]).repartition(5)
+    found = parity_join.common_bins(docs, 40)
+    words = pa.array([line, sentence(710, 30)])
+    shared, own = (found[parity_join._bins(s)] for block in parity_join.blocks(words) for s in parity_join.shingle_sets(block, 5))
+    assert shared.all() and not own.any() and not parity_join.common_bins(docs, 41).any()
+
+
 def test_texts_that_share_an_id_keep_their_own_links(spark):
     one, other = sentence(500), sentence(501)
     rows = [(5, f"{one} end"), (7, one), (7, other), (7, sentence(502)), (7, ""), (9, f"{other} end"), (11, sentence(503))]
