@@ -78,3 +78,9 @@ def test_clustered_write_keeps_every_row(spark, sf_dir):
     src = jobs.scan_events(spark, sf_dir)
     assert table.count() == src.count()
     assert dict(table.dtypes)["event_date"] == "date"
+
+
+def test_merge_deals_whole_rows_out_before_sorting_them(spark, sf_dir, capsys):
+    events, resent = (read_table(spark, sf_dir, name) for name in ("ga_events", "ga_resent_events"))
+    merge.merge_resent(events, resent).explain("extended")
+    assert "RebalancePartitions [_place" in capsys.readouterr().out
