@@ -19,6 +19,7 @@ a restarted query resumes where it stopped and never counts a line twice:
 from __future__ import annotations
 
 import datetime as _dt
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,9 @@ IDENTITY = ("user_pseudo_id", "event_timestamp", "event_name", "event_bundle_seq
 # How far back a re-delivered copy is still recognised as one.
 DEDUPE_LOOKBACK = _dt.timedelta(days=3)
 
+# Characters of lines that one task of a micro-batch checks and keeps, about.
+TASK_CHARS = 32 << 20
+
 
 def read_line_stream(spark: SparkSession, path: str, batch_bytes: int = 16 << 30,
                      base_path: str | None = None) -> DataFrame:
@@ -50,8 +54,13 @@ def read_line_stream(spark: SparkSession, path: str, batch_bytes: int = 16 << 30
 
 
 def spread_stream(lines: DataFrame) -> DataFrame:
-    """Arriving lines spread over the default parallelism before the per-line checks."""
-    return lines.repartition(lines.sparkSession.sparkContext.defaultParallelism)
+    """Arriving lines spread over the default parallelism before the per-line checks; those of one
+    micro-batch over more tasks if they are many, so that no task's share grows with them."""
+    tasks = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.isStreaming:
+        return lines.repartition(tasks)
+    chars = lines.agg(F.sum(F.length("line"))).first()[0] or 0
+    return lines.repartition(max(tasks, math.ceil(chars / TASK_CHARS)), "line_id")
 
 
 def good_line_events(lines: DataFrame) -> DataFrame:
@@ -250,12 +259,11 @@ def incremental_ingest(stream: DataFrame, target: str, checkpoint: str,
     a restart. Bad lines go to ``quarantine`` (with their reason) when given.
     """
     spark = stream.sparkSession
-    c = exports.classify_lines(spread_stream(stream))
-    schema = exports.good_events(c).schema.add("batch_id", "integer")
+    schema = exports.good_events(exports.classify_lines(stream)).schema.add("batch_id", "integer")
     has_folder(spark, target, create=True)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = exports.classify_lines(spread_stream(batch)).persist()
         try:
             events = exports.good_events(batch).withColumn("batch_id", F.lit(batch_id))
             (events.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -267,5 +275,5 @@ def incremental_ingest(stream: DataFrame, target: str, checkpoint: str,
         finally:
             batch.unpersist()
 
-    _run(c.writeStream.foreachBatch(write), checkpoint)
+    _run(stream.writeStream.foreachBatch(write), checkpoint)
     return read_partitioned(spark, target, schema, "event_date", "batch_id")

@@ -199,3 +199,11 @@ def test_session_windows_match_plain_python_over_two_deliveries(spark, small_dir
 def test_a_job_run_again_counts_nothing_twice(spark, small_dir):
     first, again = (sorted(map(str, jobs.live_daily_counts(spark, small_dir).collect())) for _ in range(2))
     assert first == again
+
+
+def test_a_larger_micro_batch_is_spread_over_more_tasks(spark, monkeypatch):
+    lines = spark.range(400).select(F.col("id").alias("line_id"), F.lit("x" * 100).alias("line"))
+    assert stream_lines.spread_stream(lines).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(stream_lines, "TASK_CHARS", 1000)
+    spread = stream_lines.spread_stream(lines)
+    assert spread.rdd.getNumPartitions() == 40 and spread.count() == 400
