@@ -91,10 +91,14 @@ def dedupe_lines(stream: DataFrame, out: str, checkpoint: str,
     the partition layout prunes to.
     """
     spark = stream.sparkSession
-    good = good_line_events(stream).select(
-        "line_id", "file_name", "delivered_at",
-        *[F.col(f"event.{c}").alias(c) for c in IDENTITY], F.col("event").alias("event"),
-        F.col("event_dt"))
+
+    def good_lines(lines: DataFrame) -> DataFrame:
+        return good_line_events(lines).select(
+            "line_id", "file_name", "delivered_at",
+            *[F.col(f"event.{c}").alias(c) for c in IDENTITY], F.col("event").alias("event"),
+            F.col("event_dt"))
+
+    good = good_lines(stream)
     keyed = F.greatest(*[F.col(c).isNull() for c in IDENTITY]) == F.lit(False)
     rest = ["delivered_at", "line_id", "file_name", "event", "event_dt"]
     written = (StructType([good.schema[c] for c in (*IDENTITY, *rest)])
@@ -102,7 +106,7 @@ def dedupe_lines(stream: DataFrame, out: str, checkpoint: str,
     has_folder(spark, out, create=True)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = good_lines(batch).persist()
         try:
             first = (batch.where(keyed).groupBy(*IDENTITY)
                      .agg(F.min(F.struct(*rest)).alias("_m")).select(*IDENTITY, "_m.*"))
@@ -121,7 +125,7 @@ def dedupe_lines(stream: DataFrame, out: str, checkpoint: str,
         finally:
             batch.unpersist()
 
-    _run(good.writeStream.foreachBatch(merge), checkpoint)
+    _run(stream.writeStream.foreachBatch(merge), checkpoint)
     return read_partitioned(spark, out, written, "delivered_day", "batch_id")
 
 
