@@ -109,6 +109,16 @@ def test_removal_effects_with_fewer_channels_than_tasks(spark):
     assert [tuple(r) for r in models.removal_effects(steps).collect()] == [("a", 1.0)]
 
 
+def test_reports_refresh_with_more_tasks_than_channels(spark, sf_dir):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        report = jobs.refresh_reports(spark, sf_dir, ["channel_attribution_markov"]).first()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert 0 < report.row_count < 40
+
+
 def test_forecast_alerts_are_outside_the_band(spark, sf_dir):
     for r in jobs.session_forecast_alerts(spark, sf_dir).collect():
         assert r.sessions > r.upper or r.sessions < r.lower
