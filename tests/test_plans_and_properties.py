@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from eventlens import jobs
-from eventlens.plans import funnels, reports
+from eventlens.plans import funnels, merge, reports
 from eventlens.sources.tables import read_table
 from tests.conftest import rows_match
 

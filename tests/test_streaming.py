@@ -207,3 +207,20 @@ def test_a_larger_micro_batch_is_spread_over_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(stream_lines, "TASK_CHARS", 1000)
     spread = stream_lines.spread_stream(lines)
     assert spread.rdd.getNumPartitions() == 40 and spread.count() == 400
+
+
+def test_session_funnel_does_not_depend_on_the_number_of_tasks(spark, small_dir, tmp_path, monkeypatch):
+    found, spread, tasks = [], stream_lines.spread_stream, set()
+
+    def watched(lines):
+        out = spread(lines)
+        if not lines.isStreaming:
+            tasks.add(out.rdd.getNumPartitions())
+        return out
+
+    monkeypatch.setattr(stream_lines, "spread_stream", watched)
+    for chars in (1 << 40, 20_000):
+        monkeypatch.setattr(stream_lines, "TASK_CHARS", chars)
+        stream = stream_lines.read_line_stream(spark, stream_lines.export_lines_path(small_dir), base_path=small_dir)
+        found.append(sorted(map(str, stream_lines.session_funnel(stream, str(tmp_path / str(chars))).collect())))
+    assert found[0] == found[1] and len(tasks) == 2
