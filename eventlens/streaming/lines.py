@@ -108,6 +108,10 @@ def dedupe_lines(stream: DataFrame, out: str, checkpoint: str,
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = good_lines(batch).persist()
         try:
+            # Whole events are shuffled below: over as many tasks as checked them, if that is more than
+            # usual. The session is the stream's own.
+            tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), batch.rdd.getNumPartitions())
+            batch.sparkSession.conf.set("spark.sql.shuffle.partitions", tasks)
             first = (batch.where(keyed).groupBy(*IDENTITY)
                      .agg(F.min(F.struct(*rest)).alias("_m")).select(*IDENTITY, "_m.*"))
             lo = batch.agg(F.min("delivered_at")).first()[0]

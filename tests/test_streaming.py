@@ -224,3 +224,24 @@ def test_session_funnel_does_not_depend_on_the_number_of_tasks(spark, small_dir,
         stream = stream_lines.read_line_stream(spark, stream_lines.export_lines_path(small_dir), base_path=small_dir)
         found.append(sorted(map(str, stream_lines.session_funnel(stream, str(tmp_path / str(chars))).collect())))
     assert found[0] == found[1] and len(tasks) == 2
+
+
+def test_events_of_a_large_micro_batch_are_compared_in_more_tasks(spark, tmp_path, monkeypatch):
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Events made up for the test, each delivered twice on one day.
+    line = F.format_string('{"user_pseudo_id":"u%d","event_timestamp":"1700000000000000","event_name":"page_view",'
+                           '"event_date":"20231114","event_bundle_sequence_id":1}', F.col("id") % 1000)
+    lines = spark.range(2000).select(
+        F.col("id").alias("line_id"), F.lit("f").alias("file_name"), F.col("id").alias("line_no"),
+        F.lit(dt.datetime(2023, 11, 15, 12)).alias("delivered_at"), line.alias("line"))
+    lines.select(*[F.col(f.name).cast(f.dataType) for f in EXPORT_LINE_SCHEMA]).write.parquet(f"{tmp_path}/lines")
+    monkeypatch.setattr(stream_lines, "TASK_CHARS", 10_000)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # else so few events end in one task
+    try:
+        kept = stream_lines.dedupe_lines(stream_lines.read_line_stream(spark, f"{tmp_path}/lines"),
+                                         f"{tmp_path}/kept", f"{tmp_path}/checkpoint")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(r.line_id for r in kept.select("line_id").collect()) == list(range(1000))
+    assert kept.select(F.input_file_name()).distinct().count() > usual
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) == usual
